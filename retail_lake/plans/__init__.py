@@ -5,10 +5,22 @@ files that state the same results for cross-checking."""
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
     """DuckDB SQL stating what query ``name`` returns, over views named after
-    the tables."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    the tables.
+
+    A ``{{fragment}}`` placeholder stands for a shared common table expression
+    kept in ``fragments/<fragment>.sql`` (curated products, current inventory,
+    the KPI mart, ...).
+    """
+    base = resources.files(__package__)
+    text = base.joinpath(f"{name}.sql").read_text()
+    return re.sub(
+        r"\{\{(\w+)\}\}",
+        lambda m: base.joinpath("fragments", f"{m.group(1)}.sql").read_text().strip(),
+        text,
+    )
