@@ -123,16 +123,16 @@ def versions_from_days(day: DataFrame) -> DataFrame:
     )
 
 
-def merge_scd2(stored: DataFrame, curated: DataFrame) -> DataFrame:
+def merge_scd2_parts(stored: DataFrame, curated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fold newly curated days into a stored dimension.
 
-    Closed versions are returned unchanged. For each SKU, only days after the
-    start of its current version are considered, so a day already folded in
-    changes nothing when it is rerun. New SKUs get their whole history.
+    Returns (versions closed by this merge, all open versions). For each SKU
+    only days after the start of its open version are considered, so a day
+    already folded in changes nothing when it is rerun. New SKUs get their
+    whole history. Stored closed versions are never touched.
     """
     day = catalog_day_rows(curated).select("sku", "dt", *SCD2_VALUES)
     current = stored.where(F.col("is_current"))
-    closed = stored.where(~F.col("is_current"))
     last_start = current.select("sku", F.col("valid_from").alias("_from"))
     newer = (day.join(last_start, "sku", "left")
              .where(F.col("_from").isNull() | (F.col("dt") > F.col("_from")))
@@ -142,7 +142,14 @@ def merge_scd2(stored: DataFrame, curated: DataFrame) -> DataFrame:
         "sku", F.col("valid_from").alias("dt"), *SCD2_VALUES)
     rebuilt = versions_from_days(reopened.unionByName(newer))
     untouched = current.join(touched, "sku", "left_anti")
-    return closed.unionByName(untouched).unionByName(rebuilt)
+    return (rebuilt.where(~F.col("is_current")),
+            untouched.unionByName(rebuilt.where(F.col("is_current"))))
+
+
+def merge_scd2(stored: DataFrame, curated: DataFrame) -> DataFrame:
+    """The whole dimension after folding in newly curated days."""
+    newly_closed, current = merge_scd2_parts(stored, curated)
+    return stored.where(~F.col("is_current")).unionByName(newly_closed).unionByName(current)
 
 
 def catalog_daily_diff(curated: DataFrame) -> DataFrame:
@@ -244,21 +251,23 @@ def landed_file_inventory(feed: DataFrame) -> DataFrame:
     )
 
 
-# Rules a curated product row must pass to enter the product table.
-QUARANTINE_RULES = [
-    not_null("sku"),
-    not_null("dt"),
-    not_null("name"),
-    Rule("regular_price_positive", F.coalesce(F.col("regular_price") > 0, F.lit(False))),
-    not_null("sale_price"),
-    Rule("sale_price_range", (F.col("sale_price") >= 0) & (F.col("sale_price") <= F.col("regular_price"))),
-]
+def quarantine_rules() -> list[Rule]:
+    """Rules a curated product row must pass to enter the product table."""
+    return [
+        not_null("sku"),
+        not_null("dt"),
+        not_null("name"),
+        Rule("regular_price_positive", F.coalesce(F.col("regular_price") > 0, F.lit(False))),
+        not_null("sale_price"),
+        Rule("sale_price_range",
+             (F.col("sale_price") >= 0) & (F.col("sale_price") <= F.col("regular_price"))),
+    ]
 
 
 def split_quarantine(curated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(passing rows, quarantined rows with ``failed_rules``). Every curated
     row lands in exactly one of the two."""
-    tagged = curated.withColumn("failed_rules", failed_rule_names(QUARANTINE_RULES))
+    tagged = curated.withColumn("failed_rules", failed_rule_names(quarantine_rules()))
     bad = F.size("failed_rules") > 0
     return tagged.where(~bad).drop("failed_rules"), tagged.where(bad)
 
