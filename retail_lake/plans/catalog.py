@@ -54,12 +54,18 @@ def curate_catalog(feed: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> Da
     )
 
 
-def catalog_latest_snapshot(curated: DataFrame) -> DataFrame:
+def catalog_latest_snapshot(curated: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per non-NULL SKU: its most recent snapshot (NULL day lowest),
-    ties broken by name, regular price, sale price and category."""
+    ties broken by name, regular price, sale price and category.
+
+    ``columns`` limits the carried columns (the order columns are always
+    kept), so a caller that needs a few of them moves less data.
+    """
+    keep = CURATED_COLUMNS if columns is None else list(dict.fromkeys(
+        ["sku", "dt", "name", "regular_price", "sale_price", "category", *columns]))
     return first_per_key(
-        curated.where(F.col("sku").isNotNull()), ["sku"], [desc("dt")] + DAY_ROW_ORDER
-    ).select(*CURATED_COLUMNS)
+        curated.where(F.col("sku").isNotNull()).select(*keep), ["sku"], [desc("dt")] + DAY_ROW_ORDER
+    ).select(*keep)
 
 
 def catalog_day_rows(curated: DataFrame) -> DataFrame:

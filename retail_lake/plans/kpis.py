@@ -70,7 +70,8 @@ def gold_kpis(sales: DataFrame, curated: DataFrame, stock: DataFrame,
     k catalog rows then repeats its revenue k times.
     """
     if product_snapshot == "latest":
-        return kpis_from_parts(sales, catalog_latest_snapshot(curated), reduce_inventory(stock), run_ts)
+        products = catalog_latest_snapshot(curated, ["discount_pct"])
+        return kpis_from_parts(sales, products, reduce_inventory(stock), run_ts)
     if product_snapshot == "all":
         return kpis_from_parts(sales, curated, stock, run_ts)
     raise ValueError(f"product_snapshot must be 'latest' or 'all', not {product_snapshot!r}")

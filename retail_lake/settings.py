@@ -39,3 +39,33 @@ def scratch_root(spark: SparkSession) -> str:
 def new_scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared scratch root."""
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED_CONF = "spark.retail_lake.pyfiles"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``retail_lake`` importable by Python workers of a local session.
+
+    Jobs with pandas functions need the package on every executor. A cluster
+    installs it (``--py-files`` or an environment); a local session started
+    from a source checkout gets a zip of the package added with
+    ``addPyFile``, once per session.
+    """
+    if spark.conf.get(_SHIPPED_CONF, None):
+        return
+    master = spark.sparkContext.master or ""
+    if master.startswith("local"):
+        import os
+        import zipfile
+
+        package = os.path.dirname(os.path.abspath(__file__))
+        target = os.path.join(tempfile.mkdtemp(prefix="retail-lake-py-"), "retail_lake.zip")
+        with zipfile.ZipFile(target, "w") as zf:
+            for folder, _dirs, files in os.walk(package):
+                for name in files:
+                    if name.endswith((".py", ".sql")):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+        spark.sparkContext.addPyFile(target)
+    spark.conf.set(_SHIPPED_CONF, "1")
