@@ -9,17 +9,17 @@ import datetime as _dt
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from retail_lake.sinks.partitioned import path_exists
 
 _EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 
 
 def read_watermark(spark: SparkSession, path: str) -> _dt.datetime | None:
     """The stored high-water mark, or None when no run has completed yet."""
-    try:
-        rows = spark.read.schema("watermark_us long").json(path).agg(F.max("watermark_us")).collect()
-    except AnalysisException:
+    if not path_exists(spark, path):
         return None
+    rows = spark.read.schema("watermark_us long").json(path).agg(F.max("watermark_us")).collect()
     if not rows or rows[0][0] is None:
         return None
     return _EPOCH + _dt.timedelta(microseconds=rows[0][0])

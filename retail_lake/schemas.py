@@ -30,6 +30,9 @@ PRODUCT_FEED = _schema(
     ("salePrice", _D), ("categoryPath", CATEGORY_PATH),
 )
 
+# The product fields of one landed JSON line.
+PRODUCT_RECORD = T.StructType([f for f in PRODUCT_FEED.fields if f.name != "source_path"])
+
 # Raw product records as landed by the page job (bronze JSON lines).
 LANDED_PRODUCTS = _schema(
     ("dt", _DT), ("feed_id", _L), ("page", _I), ("pos", _I), ("sku", _L),

@@ -1,0 +1,49 @@
+"""Curate only product files landed since the last run.
+
+The landing folder is read with the file stream source, whose checkpoint
+records every file already processed; the curated rows go to the product table
+through the file sink, whose commit log makes each batch land exactly once.
+With an ``availableNow`` trigger each run processes the new files and stops; a
+run that finds no new file writes nothing, and a restart after a stop resumes
+from the last committed batch without curating a file twice.
+
+The product table written here belongs to this stream: read it with Spark,
+which honours the sink's commit log.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from retail_lake.plans.catalog import curate_catalog
+from retail_lake.schemas import PRODUCT_RECORD, PRODUCTS
+
+
+def landed_file_stream(spark: SparkSession, landing_dir: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw product records of every JSON-lines file under ``landing_dir``,
+    with the file's path as ``source_path``."""
+    reader = spark.readStream.schema(PRODUCT_RECORD).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = reader.json(landing_dir)
+    return raw.select(F.col("_metadata.file_path").alias("source_path"), *PRODUCT_RECORD.fieldNames())
+
+
+def start_curate_new_files(spark: SparkSession, landing_dir: str, table_path: str,
+                           checkpoint: str, run_ts: _dt.datetime,
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Curate the files not processed by an earlier run and append them to
+    the product table by dt; ``ingested_at`` is this run's ``run_ts``."""
+    curated = curate_catalog(landed_file_stream(spark, landing_dir, max_files_per_trigger), run_ts)
+    return (curated.select(*PRODUCTS.fieldNames()).writeStream.format("parquet")
+            .partitionBy("dt").option("path", table_path)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def read_curated_table(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(PRODUCTS).parquet(table_path).select(*PRODUCTS.fieldNames())
