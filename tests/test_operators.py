@@ -18,9 +18,9 @@ from retail_lake.plans.kpis import gold_kpis_query
 
 def _rows(seed=7, n=300):
     rnd = random.Random(seed)
-    pick = lambda xs: rnd.choice(xs)
-    return [(pick([1, 2, 3, None]), pick(["a", "b", None]), pick([1.0, 2.0, None]),
-             pick([dt.date(2024, 1, d) for d in (1, 2, 3)] + [None]), i) for i in range(n)]
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3)] + [None]
+    return [(rnd.choice([1, 2, 3, None]), rnd.choice(["a", "b", None]), rnd.choice([1.0, 2.0, None]),
+             rnd.choice(days), i) for i in range(n)]
 
 
 def _brute_first(rows, key, sort):

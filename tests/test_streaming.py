@@ -77,8 +77,7 @@ def test_dedup_stream_matches_brute_force(spark, tmp_path):
     start_dedup(stream, out, ck).awaitTermination()
     got = sorted((r.transaction_id, r.ingested_at.replace(tzinfo=None)) for r in
                  spark.read.parquet(out).select("transaction_id", "ingested_at").collect())
-    conv = lambda t: t.astimezone(UTC).replace(tzinfo=None)
-    session_zone_naive = [(r[0], conv(r[7])) for r in _brute_dedup(rows)]
+    session_zone_naive = [(r[0], r[7].astimezone(UTC).replace(tzinfo=None)) for r in _brute_dedup(rows)]
     assert len(got) == len(session_zone_naive)
     assert sorted(t for t, _ in got) == sorted(t for t, _ in session_zone_naive)
 
