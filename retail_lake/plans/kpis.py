@@ -105,16 +105,28 @@ def incremental_gold_refresh(sales: DataFrame, curated: DataFrame, stock: DataFr
 def gold_sales_reconciliation(sales: DataFrame, curated: DataFrame, stock: DataFrame,
                               run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Daily control totals: sales against the mart and against the fan-out
-    mart, exposing revenue duplicated by repeated catalog snapshots."""
+    mart, exposing revenue duplicated by repeated catalog snapshots.
+
+    Sales totals come straight from the sale lines. The fan-out mart repeats
+    each sales group once per matching catalog row and stock row, so its
+    revenue is computed as the group's revenue times those two counts, read
+    off the mart's own rows, instead of materialising the repeated rows.
+    """
     per_day = sales.groupBy("dt").agg(
         F.sum("quantity").cast("long").alias("sales_units"),
         F.sum("total_price").alias("sales_revenue"))
-    gold = gold_kpis(sales, curated, stock, run_ts).groupBy("dt").agg(
+    gold = gold_kpis(sales, curated, stock, run_ts)
+    catalog_rows = curated.where(F.col("sku").isNotNull()).groupBy("sku").agg(
+        F.count(F.lit(1)).alias("_p"))
+    stock_rows = stock.groupBy(*GOLD_KEY).agg(F.count(F.lit(1)).alias("_i"))
+    weighted = gold.join(stock_rows, GOLD_KEY, "left").join(catalog_rows, "sku", "left")
+    copies = (F.greatest(F.lit(1), F.coalesce(F.col("_p"), F.lit(0)))
+              * F.greatest(F.lit(1), F.coalesce(F.col("_i"), F.lit(0))))
+    totals = weighted.groupBy("dt").agg(
         F.sum("units_sold").cast("long").alias("gold_units"),
-        F.sum("revenue").alias("gold_revenue"))
-    fanout = gold_kpis(sales, curated, stock, run_ts, "all").groupBy("dt").agg(
-        F.sum("revenue").alias("fanout_revenue"))
-    out = per_day.join(gold, "dt", "left").join(fanout, "dt", "left")
+        F.sum("revenue").alias("gold_revenue"),
+        F.sum(F.col("revenue") * copies).alias("fanout_revenue"))
+    out = per_day.join(totals, "dt", "left")
     return out.select(
         "dt", "sales_units", "sales_revenue", "gold_units", "gold_revenue", "fanout_revenue",
         (F.col("fanout_revenue") - F.col("sales_revenue")).alias("revenue_gap"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from retail_lake.functions.timeparts import monday_of
 from retail_lake.operators.islands import day_runs
-from retail_lake.plans.inventory import inventory_health
+from retail_lake.functions.prices import available
+from retail_lake.plans.inventory import LOW_STOCK_THRESHOLD, reduce_inventory
 from retail_lake.plans.kpis import gold_kpis
 from retail_lake.plans.catalog import curate_catalog
 from retail_lake.sources.tables import read_table
@@ -52,9 +53,9 @@ def category_insights(gold: DataFrame) -> DataFrame:
         F.sum("units_sold").cast("long").alias("units"),
         F.sum("revenue").alias("revenue"),
     )
-    # Scalar subquery over the small per-category result: evaluated once and
-    # inlined, no join or single-partition window over the rows.
-    total = per_cat.select(F.sum("revenue")).scalar()
+    # The per-category result has one row per category, so the grand total is
+    # a window over that small result; the KPI mart itself is computed once.
+    total = F.sum("revenue").over(Window.partitionBy())
     share = F.when(total != 0, F.col("revenue") / total)
     return per_cat.select("category", "skus", "units", "revenue", share.alias("revenue_share"))
 
@@ -80,9 +81,20 @@ def margin_by_category(gold: DataFrame) -> DataFrame:
     return per_cat.select("category", "revenue", "list_value", margin.alias("margin_pct"))
 
 
+def stock_counts(stock: DataFrame, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
+    """Per (dt, store_id) of the current stock snapshots: SKUs stocked and
+    SKUs below the low-stock threshold (the stock side of the scorecard)."""
+    inv = reduce_inventory(stock)
+    low = available(F.col("stock_on_hand"), F.col("stock_reserved")) < threshold
+    return inv.groupBy("dt", "store_id").agg(
+        F.count(F.lit(1)).alias("skus"), F.count_if(low).alias("low_stock_skus"))
+
+
 def store_day_scorecard(gold: DataFrame, health: DataFrame) -> DataFrame:
     """One row per store and day with sales from the mart and stock health
-    from the reduced inventory; a side without rows gives zero counts."""
+    from the reduced inventory; a side without rows gives zero counts.
+    ``health`` needs ``dt, store_id, skus, low_stock_skus`` per store-day, as
+    ``stock_counts`` or ``inventory_health`` give."""
     sold = (gold.where(F.col("store_id").isNotNull()).groupBy("dt", "store_id")
             .agg(F.sum("revenue").alias("revenue"),
                  F.sum("units_sold").cast("long").alias("units_sold"),
@@ -155,9 +167,7 @@ def margin_by_category_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_day_scorecard_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    health = inventory_health(read_table(spark, data_dir, "store_stock"),
-                              read_table(spark, data_dir, "store_transactions"))
-    return store_day_scorecard(_gold(spark, data_dir), health)
+    return store_day_scorecard(_gold(spark, data_dir), stock_counts(read_table(spark, data_dir, "store_stock")))
 
 
 def weekly_category_growth_query(spark: SparkSession, data_dir: str) -> DataFrame:
