@@ -6,8 +6,12 @@ ascending order is the requested order with NULLs last in every position, so
 the shuffle, so a key holding a large share of the rows does not land whole in
 one task the way a window partition would.
 
-Descending order needs a numeric, date or timestamp column; a descending text
-column cannot be negated, and callers fall back to a window for it.
+Descending order negates numbers, dates and timestamps. Text cannot be
+negated, so a descending text column is replaced by a key that sorts in the
+reverse byte order of its UTF-8 text (Spark compares strings byte-wise): the
+hex digits of the bytes, each complemented (0<->F, 1<->E, ...), followed by a
+terminator above every hex digit so that a longer text sorts before its own
+prefix. Other types fall back to a window.
 """
 
 from __future__ import annotations
@@ -33,7 +37,20 @@ def desc(column: str) -> Order:
     return Order(column, True)
 
 
+# Hex digits in order and their complements, and a terminator above them.
+_HEX = "0123456789ABCDEF"
+_HEX_COMPLEMENT = "FEDCBA9876543210"
+_TERMINATOR = "Z"
+
+
+def descending_text(col: Column) -> Column:
+    """A string whose ascending order is the descending byte order of ``col``."""
+    return F.concat(F.translate(F.hex(F.encode(col, "UTF-8")), _HEX, _HEX_COMPLEMENT), F.lit(_TERMINATOR))
+
+
 def _negated(col: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        return descending_text(col)
     if isinstance(dtype, T.DateType):
         return -F.unix_date(col)
     if isinstance(dtype, T.TimestampType | T.TimestampNTZType):
@@ -48,7 +65,7 @@ def _negated(col: Column, dtype: T.DataType) -> Column:
 def can_aggregate(df: DataFrame, order: list[Order]) -> bool:
     types = {f.name: f.dataType for f in df.schema.fields}
     return all(
-        not o.descending or isinstance(types[o.column], T.NumericType | T.DateType
+        not o.descending or isinstance(types[o.column], T.NumericType | T.DateType | T.StringType
                                        | T.TimestampType | T.TimestampNTZType | T.BooleanType)
         for o in order
     )

@@ -1,9 +1,10 @@
 """Keep one row per key, chosen by an explicit order.
 
-When the order can be folded into a sort-key struct the choice is an aggregate
+When the order can be folded into a sort-key struct (numbers, dates,
+timestamps, booleans and text, either direction) the choice is an aggregate
 (``min_by``), which combines rows map-side before the shuffle: a key that holds
 a third of all rows costs one partial row per task instead of a hot window
-partition. Orders with a descending text column use ``row_number`` instead.
+partition. Other orders use ``row_number``.
 """
 
 from __future__ import annotations

@@ -22,12 +22,19 @@ from retail_lake.sources.tables import read_table
 
 SERVING_COLUMNS = [f.name for f in SERVING_KPIS.fields]
 
+# Gold columns that break ties left after the documented order; rows still tied
+# on all of them are identical, so the pick is deterministic.
+TIE_BREAK = [asc(c) for c in ["category", "units_sold", "revenue", "avg_unit_price", "sale_price",
+                              "discount_pct", "margin_pct", "stock_on_hand", "stock_reserved",
+                              "stock_out_rate"]]
+
 # The newest staged version of a key.
-STAGED_ORDER = [desc("ingested_at"), desc("stage_file"), desc("regular_price"), asc("product_name")]
+STAGED_ORDER = [desc("ingested_at"), desc("stage_file"), desc("regular_price"),
+                asc("product_name")] + TIE_BREAK
 
 # The current served version of a key.
 SERVED_ORDER = [desc("ingested_at"), desc("loaded_at"), desc("source_file"),
-                desc("regular_price"), asc("product_name")]
+                desc("regular_price"), asc("product_name")] + TIE_BREAK
 
 DEFAULT_REPLACE_RUN_DATE = _dt.date(2024, 2, 20)
 

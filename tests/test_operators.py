@@ -49,7 +49,18 @@ def test_first_per_key_aggregate_matches_brute_force(spark):
         assert got[k].id == want[k]["id"]
 
 
-def test_first_per_key_window_path_handles_text_descending(spark):
+def test_descending_text_key_reverses_byte_order(spark):
+    from retail_lake.functions.ordering import descending_text
+    rnd = random.Random(5)
+    # Made-up strings with prefixes, empty text, accents, CJK and control bytes.
+    alphabet = ["a", "b", "ab", "", "Z", "\u00e9", "\u65e5\u672c", "\t", "~", "\u00ff"]
+    values = sorted({"".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 4))) for _ in range(300)})
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r.s for r in df.orderBy(descending_text(F.col("s"))).collect()]
+    assert got == [r.s for r in df.orderBy(F.col("s").desc()).collect()]
+
+
+def test_first_per_key_handles_text_descending(spark):
     rows = _rows(11)
     df = spark.createDataFrame(rows, "k int, s string, x double, d date, id long")
     got = {r.k: r.id for r in first_per_key(df, ["k"], [desc("s"), asc("id")]).collect()}
