@@ -7,6 +7,8 @@ with output and checkpoint in a fresh folder under the shared scratch root.
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from retail_lake.streaming.jobs import (
 )
 
 
+STREAM_LOW_STOCK_ALERTS_SQL = resources.files(__package__).joinpath("stream_low_stock_alerts.sql").read_text()
+STREAM_HOURLY_REVENUE_SQL = resources.files(__package__).joinpath("stream_hourly_revenue.sql").read_text()
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception():

@@ -113,3 +113,17 @@ def test_land_feed_stream_equals_batch(spark, sf_small):
     got = stream_land_feed_query(spark, sf_small)
     want = land_product_feed(read_table(spark, sf_small, "feed_pages"))
     assert _sorted(got) == _sorted(want)
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("stream_sales_kpis", "sales_kpis"),
+    ("stream_land_feed", "land_product_feed"),
+    ("stream_low_stock_alerts", None),
+    ("stream_hourly_revenue", None),
+])
+def test_stream_replays_match_reference_sql(spark, sf_small, name, sql):
+    from retail_lake.plans import reference_sql
+    from retail_lake.streaming import queries
+    from tests.compare import assert_same, duck
+    statement = reference_sql(sql) if sql else getattr(queries, f"{name.upper()}_SQL")
+    assert_same(getattr(queries, f"{name}_query")(spark, sf_small), duck(sf_small), statement)
