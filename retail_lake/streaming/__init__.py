@@ -8,5 +8,6 @@ neither loses nor repeats rows:
 * aggregates run in update mode, and ``foreachBatch`` upserts the changed
   groups' *current* values into day partitions, so replaying an epoch after a
   failure rewrites the same rows;
-* appends go through the file sink, whose commit log makes them exactly once.
+* appends go to ``(dt, batch)`` partitions overwritten per epoch, or through
+  the file sink, whose commit log makes them exactly once.
 """

@@ -127,3 +127,22 @@ def test_stream_replays_match_reference_sql(spark, sf_small, name, sql):
     from tests.compare import assert_same, duck
     statement = reference_sql(sql) if sql else getattr(queries, f"{name.upper()}_SQL")
     assert_same(getattr(queries, f"{name}_query")(spark, sf_small), duck(sf_small), statement)
+
+
+def test_alerts_across_batches_and_restart_never_repeat(spark, tmp_path):
+    t0 = dt.datetime(2024, 1, 2, 6, tzinfo=UTC)
+    day = dt.date(2024, 1, 1)
+    # Made-up snapshots: A low then restated lower, B low only later, C two low rows at once.
+    waves = [
+        [(1, 1, 9, 4, t0, day), (2, 1, 40, 0, t0, day), (3, 1, 12, 5, t0, day), (3, 1, 10, 6, t0, day)],
+        [(1, 1, 6, 3, t0 + dt.timedelta(hours=1), day)],
+        [(2, 1, 8, 2, t0 + dt.timedelta(hours=2), day), (None, 1, 1, 0, t0, day)],
+    ]
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "alerts"), str(tmp_path / "ck")
+    for i, rows in enumerate(waves[:2]):
+        spark.createDataFrame(rows, INVENTORY).coalesce(1).write.parquet(f"{src}/w{i}")
+    start_low_stock_alerts(stream_files(spark, src + "/*", INVENTORY, max_files_per_trigger=1), out, ck).awaitTermination()
+    spark.createDataFrame(waves[2], INVENTORY).coalesce(1).write.parquet(f"{src}/w2")
+    start_low_stock_alerts(stream_files(spark, src + "/*", INVENTORY, max_files_per_trigger=1), out, ck).awaitTermination()
+    got = {r.sku: (r.available, r.alert_at.astimezone(UTC)) for r in spark.read.parquet(out).collect()}
+    assert got == {1: (5, t0), 2: (6, t0 + dt.timedelta(hours=2)), 3: (4, t0), None: (1, t0)}
