@@ -3,6 +3,7 @@ feed, and record every run's paging outcome."""
 
 from __future__ import annotations
 
+import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,9 +59,25 @@ def land_pages_job(spark: SparkSession, pages: DataFrame, landing_path: str, run
     return LandingReport(write_landed(records, landing_path).rows, runs)
 
 
-def read_landed(spark: SparkSession, landing_path: str) -> DataFrame:
+def read_landed(spark: SparkSession, landing_path: str, start: _dt.date | None = None,
+                end: _dt.date | None = None, infer_schema: bool = False) -> DataFrame:
     """Landed raw records with the file each came from as ``source_path``, in
-    the shape the catalog curation reads."""
-    raw = spark.read.schema(RAW_RECORD).json(landing_path)
-    return raw.select(F.col("_metadata.file_path").alias("source_path"),
-                      "sku", "name", "regularPrice", "salePrice", "categoryPath")
+    the shape the catalog curation reads.
+
+    ``start``/``end`` bound the ingest day; the bound applies to the ``dt=``
+    folders, so Spark lists and reads only those days. With ``infer_schema``
+    the record types are inferred from the files instead of declared (for
+    inspecting a feed whose shape changed); the product fields are still cast
+    to their declared types.
+    """
+    reader = spark.read if infer_schema else spark.read.schema(RAW_RECORD)
+    raw = reader.json(landing_path)
+    if start is not None:
+        raw = raw.where(F.col("dt") >= F.lit(start))
+    if end is not None:
+        raw = raw.where(F.col("dt") <= F.lit(end))
+    fields = {f.name: f.dataType for f in RAW_RECORD.fields}
+    return raw.select(
+        F.col("_metadata.file_path").alias("source_path"),
+        *[(F.col(n) if n in raw.columns else F.lit(None)).cast(fields[n]).alias(n)
+          for n in ("sku", "name", "regularPrice", "salePrice", "categoryPath")])

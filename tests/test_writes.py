@@ -2,7 +2,6 @@
 landing and the quality gate."""
 
 import datetime as dt
-import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -171,3 +170,17 @@ def test_dimension_merge_matches_full_build_and_reruns_clean(spark, sf_small, tm
     got = sorted(map(tuple, spark.read.schema(DIMENSION).parquet(dim).collect()), key=repr)
     want = sorted(map(tuple, catalog_history_scd2(curated).select(*DIMENSION.fieldNames()).collect()), key=repr)
     assert got == want
+
+
+def test_landed_read_prunes_days(spark, sf_small, tmp_path):
+    pages = read_table(spark, sf_small, "feed_pages")
+    landing = str(tmp_path / "landing")
+    land_pages_job(spark, pages, landing, str(tmp_path / "runs"))
+    days = sorted(r.dt for r in spark.read.json(landing).select("dt").distinct().collect())
+    one = read_landed(spark, landing, start=days[-1], end=days[-1])
+    assert one.count() == spark.read.json(landing).where(F.col("dt") == days[-1]).count()
+    scan = [line for line in one._jdf.queryExecution().executedPlan().toString().splitlines()
+            if "FileScan json" in line][0]
+    assert "PartitionFilters: [isnotnull(dt" in scan and f"(dt#" in scan
+    inferred = read_landed(spark, landing, infer_schema=True)
+    assert dict(inferred.dtypes)["sku"] == "bigint" and inferred.count() == read_landed(spark, landing).count()
