@@ -146,3 +146,27 @@ def test_alerts_across_batches_and_restart_never_repeat(spark, tmp_path):
     start_low_stock_alerts(stream_files(spark, src + "/*", INVENTORY, max_files_per_trigger=1), out, ck).awaitTermination()
     got = {r.sku: (r.available, r.alert_at.astimezone(UTC)) for r in spark.read.parquet(out).collect()}
     assert got == {1: (5, t0), 2: (6, t0 + dt.timedelta(hours=2)), 3: (4, t0), None: (1, t0)}
+
+
+def test_stage_file_stream_loads_each_file_once(spark, sf_small, tmp_path):
+    from retail_lake.streaming.serving import STAGED_FILE, start_load_stage_files
+    stage = read_table(spark, sf_small, "kpi_stage")
+    files = sorted(r.stage_file for r in stage.select("stage_file").distinct().collect())[:3]
+    stage_dir, serving = tmp_path / "stage", str(tmp_path / "serving")
+
+    def land(i):
+        rows = stage.where(F.col("stage_file") == files[i]).select(*STAGED_FILE.fieldNames())
+        rows.coalesce(1).write.parquet(str(stage_dir / f"f{i}"))
+        return rows.count()
+
+    run_ts = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    expect = land(0) + land(1)
+    start_load_stage_files(spark, str(stage_dir), serving, str(tmp_path / "ck"), run_ts).awaitTermination()
+    assert spark.read.parquet(serving).count() == expect
+    expect += land(2)
+    start_load_stage_files(spark, str(stage_dir), serving, str(tmp_path / "ck"), run_ts).awaitTermination()
+    assert spark.read.parquet(serving).count() == expect
+    # A fresh checkpoint over the same folder finds every file already loaded.
+    start_load_stage_files(spark, str(stage_dir), serving, str(tmp_path / "ck2"), run_ts).awaitTermination()
+    assert spark.read.parquet(serving).count() == expect
+    assert spark.read.parquet(serving).select("source_file").distinct().count() == 3
