@@ -66,8 +66,9 @@ def gold_kpis(sales: DataFrame, curated: DataFrame, stock: DataFrame,
 
     ``product_snapshot="latest"`` joins each SKU's current catalog row and the
     current stock snapshot, one gold row per sales group. ``"all"`` joins every
-    catalog snapshot and every stock row, as the original mart did; a SKU with
-    k catalog rows then repeats its revenue k times.
+    catalog snapshot and every stock row on the key alone (the fan-out mart); a
+    SKU with k catalog rows then repeats its revenue k times, which
+    ``gold_sales_reconciliation`` measures.
     """
     if product_snapshot == "latest":
         products = catalog_latest_snapshot(curated, ["discount_pct"])
