@@ -47,9 +47,9 @@ def stream_dedup_transactions_query(spark: SparkSession, data_dir: str) -> DataF
 def stream_hourly_revenue_query(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_scratch_dir(spark, "stream-hourly")
     lines = stream_files(spark, data_dir, SALES, "store_transactions.parquet")
-    _run(start_hourly_revenue(lines, f"{out}/hourly", f"{out}/late", f"{out}/checkpoint"))
-    for q in spark.streams.active:
-        _run(q)
+    for query in start_hourly_revenue(lines, f"{out}/hourly", f"{out}/closed", f"{out}/late",
+                                      f"{out}/checkpoint"):
+        _run(query)
     # All input has arrived, so every window counts as closed.
     hourly = spark.read.schema(HOURLY).parquet(f"{out}/hourly").select(*HOURLY.fieldNames())
     return closed_windows(hourly, None)

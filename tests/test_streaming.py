@@ -84,9 +84,9 @@ def test_dedup_stream_matches_brute_force(spark, tmp_path):
 
 def test_hourly_and_alert_streams_match_batch(spark, sf_small, tmp_path):
     sales = read_table(spark, sf_small, "store_transactions")
-    start_hourly_revenue(stream_files(spark, sf_small, SALES, "store_transactions.parquet"),
-                         str(tmp_path / "h"), str(tmp_path / "late"), str(tmp_path / "ckh")).awaitTermination()
-    for q in spark.streams.active:
+    for q in start_hourly_revenue(stream_files(spark, sf_small, SALES, "store_transactions.parquet"),
+                                  str(tmp_path / "h"), str(tmp_path / "closed"), str(tmp_path / "late"),
+                                  str(tmp_path / "ckh")):
         q.awaitTermination()
     got = closed_windows(spark.read.schema(HOURLY).parquet(str(tmp_path / "h")).select(*HOURLY.fieldNames()), None)
     pdf = spark_rows(sales.where("ts IS NOT NULL"))
@@ -170,3 +170,32 @@ def test_stage_file_stream_loads_each_file_once(spark, sf_small, tmp_path):
     start_load_stage_files(spark, str(stage_dir), serving, str(tmp_path / "ck2"), run_ts).awaitTermination()
     assert spark.read.parquet(serving).count() == expect
     assert spark.read.parquet(serving).select("source_file").distinct().count() == 3
+
+
+
+def test_hourly_windows_are_emitted_once_when_they_close(spark, tmp_path):
+    t = dt.datetime(2024, 1, 1, 10, 15, tzinfo=UTC)
+    day = dt.date(2024, 1, 1)
+
+    def line(tid, sale, arrive, qty=1):
+        return (tid, 1, 1, qty, 2.0, 2.0 * qty, sale, arrive, day)
+    # Made-up sale lines: the 10:00 window closes at 17:00; one line is late.
+    waves = [
+        [line("a", t, t + dt.timedelta(minutes=5)), line("b", t, t + dt.timedelta(hours=1))],
+        [line("c", t + dt.timedelta(hours=2), t + dt.timedelta(hours=3))],
+        [line("d", t + dt.timedelta(hours=5), t + dt.timedelta(hours=8)),
+         line("e", t, t + dt.timedelta(hours=7, minutes=30))],
+    ]
+    src = tmp_path / "src"
+    for i, rows in enumerate(waves):
+        spark.createDataFrame(rows, SALES).coalesce(1).write.parquet(str(src / f"w{i}"))
+    paths = {n: str(tmp_path / n) for n in ("h", "closed", "late", "ck")}
+    for q in start_hourly_revenue(stream_files(spark, str(src) + "/*", SALES, max_files_per_trigger=1),
+                                  paths["h"], paths["closed"], paths["late"], paths["ck"]):
+        q.awaitTermination()
+    closed = spark.read.parquet(paths["closed"]).collect()
+    assert [(r.window_start.hour, r.lines, r.batch) for r in closed] == [(10, 2, 2)]
+    hourly = {r.window_start.hour: (r.lines, r.late_rows) for r in
+              spark.read.schema(HOURLY).parquet(paths["h"]).collect()}
+    assert hourly == {10: (2, 1), 12: (1, 0), 15: (1, 0)}
+    assert [r.transaction_id for r in spark.read.parquet(paths["late"]).collect()] == ["e"]
