@@ -164,3 +164,17 @@ def test_only_latest_attempt_lands(spark):
     rows = [(1, 7, day, 1, *_page(1, total=1), at), (2, 7, day, 2, *_page(1, products=3, total=1), at)]
     landed = land_product_feed(spark.createDataFrame(rows, FEED_PAGES)).collect()
     assert len(landed) == 3
+
+
+def test_odd_product_elements_do_not_empty_the_page(spark):
+    day = dt.date(2025, 1, 2)
+    at = dt.datetime(2025, 1, 2, 6, tzinfo=dt.timezone.utc)
+    # Made-up body: a non-object product and a category path with odd elements.
+    body = json.dumps({"totalPages": 1, "products": [
+        1, {"sku": "7", "name": " Lamp ", "regularPrice": "3.5",
+            "categoryPath": [{"id": "a", "name": "All"}, 5, {"id": "b"}]}]})
+    df = spark.createDataFrame([(1, 7, day, 1, 1, 200, body, at)], FEED_PAGES)
+    assert ingest_run_summary(df).first().products_kept == 2
+    rows = sorted(land_product_feed(df).collect(), key=lambda r: r.pos)
+    assert [r.sku for r in rows] == [None, 7] and rows[1].name == " Lamp " and rows[1].regularPrice == 3.5
+    assert [n.name for n in rows[1].categoryPath] == ["All", None, None]
