@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from retail_lake.plans.ingest import MAX_PAGES, ingest_run_summary, land_product_feed
 from retail_lake.schemas import LANDED_PRODUCTS
-from retail_lake.sinks.partitioned import WriteReport, overwrite_partitions
+from retail_lake.sinks.partitioned import WriteReport, overwrite_partitions, path_exists
 
 
 # Record columns stored in the files; dt and feed_id come from the folders.
@@ -36,6 +36,23 @@ def write_landed(records: DataFrame, landing_path: str) -> WriteReport:
                                 partition_by=("dt", "feed_id"), file_format="json")
 
 
+def empty_landed_days(pages: DataFrame, records: DataFrame) -> list[tuple]:
+    """(run_date, feed_id) pairs of ``pages`` whose latest attempt lands no
+    record. One small row per feed and day."""
+    landed = records.select(F.col("dt").alias("run_date"), "feed_id").distinct()
+    pairs = pages.select("run_date", "feed_id").distinct().join(landed, ["run_date", "feed_id"], "left_anti")
+    return [(r.run_date, r.feed_id) for r in pairs.collect()]
+
+
+def clear_landed(spark: SparkSession, landing_path: str, pairs: list[tuple]) -> None:
+    """Replace the landed records of each (day, feed) pair with nothing, as a
+    later attempt that keeps no page requires. Uses the writer's overwrite of
+    that one partition, like every other partition replacement here."""
+    empty = spark.createDataFrame([], RAW_RECORD)
+    for day, feed in pairs:
+        empty.write.mode("overwrite").json(f"{landing_path}/dt={day.isoformat()}/feed_id={feed}")
+
+
 @dataclass(frozen=True)
 class LandingReport:
     records: int
@@ -48,12 +65,16 @@ def land_pages_job(spark: SparkSession, pages: DataFrame, landing_path: str, run
     summary (pages kept, products, stop reason) to ``runs_path``.
 
     A run that keeps no page lands nothing and still succeeds; its stop
-    reason is recorded.
+    reason is recorded, and if it is the latest attempt of its day, records an
+    earlier attempt landed for that feed and day are replaced by nothing.
     """
     summary = ingest_run_summary(pages, max_pages).withColumn("recorded_at", F.current_timestamp())
     runs = summary.count()
     summary.write.mode("append").partitionBy("run_date").parquet(runs_path)
     records = land_product_feed(pages, max_pages)
+    cleared = [p for p in empty_landed_days(pages, records)
+               if path_exists(spark, f"{landing_path}/dt={p[0].isoformat()}/feed_id={p[1]}")]
+    clear_landed(spark, landing_path, cleared)
     if records.isEmpty():
         return LandingReport(0, runs)
     return LandingReport(write_landed(records, landing_path).rows, runs)

@@ -199,3 +199,22 @@ def test_hourly_windows_are_emitted_once_when_they_close(spark, tmp_path):
               spark.read.schema(HOURLY).parquet(paths["h"]).collect()}
     assert hourly == {10: (2, 1), 12: (1, 0), 15: (1, 0)}
     assert [r.transaction_id for r in spark.read.parquet(paths["late"]).collect()] == ["e"]
+
+
+def test_later_attempt_without_pages_replaces_earlier_records(spark, tmp_path):
+    from retail_lake.schemas import FEED_PAGES
+    from retail_lake.streaming.jobs import start_land_feed
+    day = dt.date(2024, 1, 5)
+    t = dt.datetime(2024, 1, 5, 6, tzinfo=UTC)
+    # Made-up pages: attempt 1 lands two products, attempt 2 fails on page 1.
+    good = '{"totalPages": 1, "products": [{"sku": 1, "name": "a"}, {"sku": 2, "name": "b"}]}'
+    src, landing = str(tmp_path / "src"), str(tmp_path / "landing")
+    spark.createDataFrame([(1, 3, day, 1, 1, 200, good, t)], FEED_PAGES).write.parquet(f"{src}/a")
+    start_land_feed(stream_files(spark, src + "/*", FEED_PAGES), str(tmp_path / "pages"), landing,
+                    str(tmp_path / "ck")).awaitTermination()
+    assert spark.read.json(landing).count() == 2
+    spark.createDataFrame([(2, 3, day, 2, 1, 500, None, t + dt.timedelta(hours=1))], FEED_PAGES) \
+        .write.parquet(f"{src}/b")
+    start_land_feed(stream_files(spark, src + "/*", FEED_PAGES), str(tmp_path / "pages"), landing,
+                    str(tmp_path / "ck")).awaitTermination()
+    assert spark.read.schema("sku long").json(landing).count() == 0
