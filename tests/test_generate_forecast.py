@@ -132,3 +132,21 @@ def test_forecast_beats_seasonal_naive_on_held_out_week(spark, sf_mid):
     err = scored.agg(F.avg((F.col("forecast_units") - F.col("actual")) ** 2).alias("mse"),
                      F.avg((F.col("naive") - F.col("actual")) ** 2).alias("naive_mse")).first()
     assert err.mse < err.naive_mse
+
+
+def test_backtest_matches_a_direct_scoring(spark, sf_small):
+    from retail_lake.plans.forecast import forecast_backtest
+    sales = read_table(spark, sf_small, "store_transactions")
+    stock = read_table(spark, sf_small, "store_stock")
+    got = {r.store_id: r for r in forecast_backtest(sales, stock).collect()}
+    last = sales.agg(F.max("dt")).first()[0]
+    cut = last - dt.timedelta(days=7)
+    pred = spark_rows(demand_forecast(sales.where(F.col("dt") <= cut), stock.where(F.col("dt") <= cut)))
+    s = spark_rows(sales.where("sku IS NOT NULL AND store_id IS NOT NULL"))
+    held = s[s["dt"] > cut].groupby(["sku", "store_id", "dt"])["quantity"].sum().rename("actual")
+    merged = pred.merge(held.reset_index(), on=["sku", "store_id", "dt"], how="left").fillna({"actual": 0})
+    for store, g in merged.groupby("store_id"):
+        err = g["forecast_units"] - g["actual"]
+        r = got[store]
+        assert r.days == len(g) and r.actual_units == int(g["actual"].sum())
+        assert abs(r.mae - err.abs().mean()) < 1e-9 and abs(r.bias - err.mean()) < 1e-9
