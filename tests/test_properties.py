@@ -90,3 +90,60 @@ def test_runs_and_gaps_partition_the_span(spark, rows):
         assert covered == present
         missing = {(g.d - base).days for g in gaps if g.k == k}
         assert missing == set(range(min(present), max(present) + 1)) - present
+
+
+def _walk(pages, max_pages):
+    """Sequential reading of the paging rules, page by page."""
+    by_page = {p["page"]: p for p in pages}
+    kept, k = [], 1
+    while k <= max_pages:
+        if k not in by_page:
+            later = any(1 <= p <= max_pages and p > k for p in by_page)
+            return kept, ("missing_page", k) if later else ("end_of_input", None)
+        p = by_page[k]
+        if p["status"] != 200:
+            return kept, ("http_error", k)
+        if p["kind"] != "object":
+            return kept, ("bad_body", k)
+        if not p["products"]:
+            return kept, ("empty_page", k)
+        kept.append(k)
+        if p["total"] is not None and k >= p["total"]:
+            return kept, ("total_pages", k)
+        if k == max_pages:
+            return kept, ("max_pages", None)
+        k += 1
+    return kept, ("end_of_input", None)
+
+
+page_specs = st.fixed_dictionaries({
+    "page": st.integers(0, 7),
+    "status": st.sampled_from([200, 200, 200, 500]),
+    "kind": st.sampled_from(["object", "object", "object", "truncated", "array"]),
+    "products": st.integers(0, 2),
+    "total": st.one_of(st.none(), st.integers(1, 7)),
+})
+
+
+@SETTINGS
+@given(st.lists(page_specs, min_size=0, max_size=8, unique_by=lambda p: p["page"]), st.integers(1, 6))
+def test_page_walk_matches_a_sequential_walk(spark, pages, max_pages):
+    import json
+
+    from retail_lake.plans.ingest import ingest_run_summary
+    from retail_lake.schemas import FEED_PAGES
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i, p in enumerate(pages):
+        doc = {"products": [{"sku": j} for j in range(p["products"])]}
+        if p["total"] is not None:
+            doc["totalPages"] = p["total"]
+        body = {"object": json.dumps(doc), "truncated": json.dumps(doc)[:-1], "array": "[1, 2]"}[p["kind"]]
+        rows.append((i, 1, dt.date(2024, 1, 1), 1, p["page"], p["status"], body, at))
+    if not rows:
+        return
+    got = ingest_run_summary(spark.createDataFrame(rows, FEED_PAGES), max_pages).first()
+    kept, (reason, stop_page) = _walk(pages, max_pages)
+    assert (got.stop_reason, got.stop_page, got.last_page) == (reason, stop_page, max(kept, default=0))
+    assert got.products_kept == sum(p["products"] for p in pages if p["page"] in kept)
+    assert got.pages_fetched == len(pages)
