@@ -27,7 +27,7 @@ def file_name(path: Column) -> Column:
 
 
 def file_stamp(path: Column, prefix: str = "products_") -> Column:
-    """Date of the first eight-digit run ``YYYYMMDD`` after ``prefix`` in the
-    file name; NULL if absent or invalid."""
-    text = F.regexp_extract(file_name(path), rf"{prefix}.*?(\d{{8}})", 1)
+    """Date of the first run of exactly eight digits ``YYYYMMDD`` after
+    ``prefix`` in the file name; NULL if absent or invalid."""
+    text = F.regexp_extract(file_name(path), rf"{prefix}(?:.*?[^0-9])?([0-9]{{8}})(?:[^0-9]|$)", 1)
     return F.try_to_date(F.nullif(text, F.lit("")), "yyyyMMdd")
