@@ -178,3 +178,13 @@ def test_odd_product_elements_do_not_empty_the_page(spark):
     rows = sorted(land_product_feed(df).collect(), key=lambda r: r.pos)
     assert [r.sku for r in rows] == [None, 7] and rows[1].name == " Lamp " and rows[1].regularPrice == 3.5
     assert [n.name for n in rows[1].categoryPath] == ["All", None, None]
+
+
+def test_generator_counts_on_the_worked_catalog(spark, feed):
+    from retail_lake.plans.generate import generate_inventory, indexed_pool
+    curated = curate_catalog(feed, RUN_TS)
+    assert curated.where("sku IS NOT NULL").select("sku").distinct().count() == 6
+    assert generate_inventory(curated).count() == 900
+    # Pairs with a NULL sale price cannot be sold, so the pool holds six.
+    pool = indexed_pool(curated)
+    assert sorted(r.pool_index for r in pool.collect()) == list(range(6))
