@@ -19,7 +19,7 @@ from retail_lake.sinks.partitioned import WriteReport, overwrite_partitions
 
 @dataclass(frozen=True)
 class GatedWrite:
-    report: WriteReport | None
+    report: WriteReport
     success: bool
     rule_results: list[dict]
 
@@ -44,7 +44,7 @@ def write_gold_gated(gold: DataFrame, table_path: str, results_path: str | None
         spark.createDataFrame(collected, results.schema).withColumn(
             "checked_at", F.current_timestamp()).coalesce(1).write.mode("append").json(results_path)
     # Raises, naming the failing rules, before anything is written.
-    ok = gate(spark.createDataFrame(collected, results.schema), fail_on_error)
+    ok = gate(collected, fail_on_error)
     report = overwrite_partitions(rows, table_path, GOLD_KPIS)
     return GatedWrite(report, ok, collected)
 
