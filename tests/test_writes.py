@@ -184,3 +184,21 @@ def test_landed_read_prunes_days(spark, sf_small, tmp_path):
     assert "PartitionFilters: [isnotnull(dt" in scan and f"(dt#" in scan
     inferred = read_landed(spark, landing, infer_schema=True)
     assert dict(inferred.dtypes)["sku"] == "bigint" and inferred.count() == read_landed(spark, landing).count()
+
+
+def test_daily_run_loads_serving_and_reruns_cleanly(spark, sf_small, tmp_path):
+    from retail_lake.jobs.daily import daily_store_ops_run
+    pages = read_table(spark, sf_small, "feed_pages")
+    facts = read_table(spark, sf_small, "kpi_facts")
+    run_date = pages.agg(F.max("run_date")).first()[0]
+    args = (spark, pages, read_table(spark, sf_small, "product_feed"),
+            read_table(spark, sf_small, "store_transactions"), read_table(spark, sf_small, "store_stock"),
+            str(tmp_path / "wh"), run_date, RUN_TS)
+    report = daily_store_ops_run(*args, serving_seed=facts, fail_on_error=False).collect()
+    assert [r.status for r in report] == ["ok", "ok", "ok_with_failed_rules", "ok"]
+    serving = str(tmp_path / "wh" / "serving")
+    first = sorted(map(repr, map(tuple, spark.read.schema(SERVING_KPIS).parquet(serving).collect())))
+    assert len(first) > 0
+    again = daily_store_ops_run(*args, serving_seed=facts, fail_on_error=False).collect()
+    assert again[2].rows == 0  # nothing arrived since the stored watermark
+    assert sorted(map(repr, map(tuple, spark.read.schema(SERVING_KPIS).parquet(serving).collect()))) == first
