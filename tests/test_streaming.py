@@ -218,3 +218,13 @@ def test_later_attempt_without_pages_replaces_earlier_records(spark, tmp_path):
     start_land_feed(stream_files(spark, src + "/*", FEED_PAGES), str(tmp_path / "pages"), landing,
                     str(tmp_path / "ck")).awaitTermination()
     assert spark.read.schema("sku long").json(landing).count() == 0
+
+
+def test_dedup_replay_of_a_whole_table_matches_brute_force(spark, sf_small):
+    from retail_lake.streaming.queries import stream_dedup_transactions_query
+    table = read_table(spark, sf_small, "store_transactions")
+    rows = [tuple(r) for r in table.collect()]
+    want = sorted((r[0], r[7]) for r in _brute_dedup(rows))
+    got = sorted((r.transaction_id, r.ingested_at) for r in
+                 stream_dedup_transactions_query(spark, sf_small).select("transaction_id", "ingested_at").collect())
+    assert got == want
