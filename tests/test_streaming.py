@@ -228,3 +228,13 @@ def test_dedup_replay_of_a_whole_table_matches_brute_force(spark, sf_small):
     got = sorted((r.transaction_id, r.ingested_at) for r in
                  stream_dedup_transactions_query(spark, sf_small).select("transaction_id", "ingested_at").collect())
     assert got == want
+
+
+def test_sales_kpis_with_a_lateness_horizon_still_match_in_order_input(spark, sf_small, tmp_path):
+    sales = read_table(spark, sf_small, "store_transactions")
+    src = str(tmp_path / "src")
+    _land_in_arrival_order(sales, src, 3)
+    start_sales_kpis(stream_files(spark, src + "/*", SALES, max_files_per_trigger=1), str(tmp_path / "k"),
+                     str(tmp_path / "ck"), late_horizon="30 days").awaitTermination()
+    got = spark.read.schema(SALES_KPI).parquet(str(tmp_path / "k")).select(*SALES_KPI.fieldNames())
+    assert _sorted(got) == _sorted(sales_kpis(sales).select(*SALES_KPI.fieldNames()))
