@@ -42,3 +42,19 @@ def test_scans_prune_columns(spark, sf_small):
     plan = sales_kpis_query(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     schemas = re.findall(r"ReadSchema: (struct<[^ ]*>)", plan)
     assert schemas == ["struct<transaction_id:string,store_id:int,quantity:int,total_price:double,dt:date>"]
+
+
+def test_incremental_refresh_prunes_day_partitions(spark, sf_small, tmp_path):
+    from retail_lake.plans.catalog import curate_catalog
+    from retail_lake.plans.kpis import incremental_gold_refresh
+    from retail_lake.schemas import INVENTORY, SALES
+    from retail_lake.sources.tables import read_table
+    read_table(spark, sf_small, "store_transactions").write.partitionBy("dt").parquet(str(tmp_path / "s"))
+    read_table(spark, sf_small, "store_stock").write.partitionBy("dt").parquet(str(tmp_path / "i"))
+    gold = incremental_gold_refresh(
+        spark.read.schema(SALES).parquet(str(tmp_path / "s")),
+        curate_catalog(read_table(spark, sf_small, "product_feed")),
+        spark.read.schema(INVENTORY).parquet(str(tmp_path / "i")))
+    gold.write.format("noop").mode("overwrite").save()
+    plan = gold._jdf.queryExecution().executedPlan().toString().lower()
+    assert "dynamicpruningexpression" in plan
