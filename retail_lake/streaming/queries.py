@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from retail_lake.schemas import FEED_PAGES, INVENTORY, LANDED_PRODUCTS, SALES
 from retail_lake.settings import new_scratch_dir
 from retail_lake.streaming.jobs import (
-    HOURLY, SALES_KPI, closed_windows, start_dedup, start_hourly_revenue, start_land_feed,
-    start_low_stock_alerts, start_sales_kpis, stream_files,
+    HOURLY, LATE_REPORT, SALES_KPI, closed_windows, start_dedup, start_hourly_revenue, start_land_feed,
+    start_late_sales_report, start_low_stock_alerts, start_sales_kpis, stream_files,
 )
 
 
@@ -37,6 +37,13 @@ def stream_sales_kpis_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SALES_KPI).parquet(f"{out}/kpis").select(*SALES_KPI.fieldNames())
 
 
+def stream_late_sales_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_scratch_dir(spark, "stream-late-sales")
+    lines = stream_files(spark, data_dir, SALES, "store_transactions.parquet")
+    _run(start_late_sales_report(lines, f"{out}/report", f"{out}/checkpoint"))
+    return spark.read.schema(LATE_REPORT).parquet(f"{out}/report").select(*LATE_REPORT.fieldNames())
+
+
 def stream_dedup_transactions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_scratch_dir(spark, "stream-dedup")
     lines = stream_files(spark, data_dir, SALES, "store_transactions.parquet")

@@ -120,6 +120,7 @@ def test_land_feed_stream_equals_batch(spark, sf_small):
     ("stream_land_feed", "land_product_feed"),
     ("stream_low_stock_alerts", None),
     ("stream_hourly_revenue", None),
+    ("stream_late_sales_report", "late_sales_report"),
 ])
 def test_stream_replays_match_reference_sql(spark, sf_small, name, sql):
     from retail_lake.plans import reference_sql
