@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from retail_lake.functions.ordering import asc, desc
 from retail_lake.functions.paths import date_after_marker
+from retail_lake.operators.merge import upsert
 from retail_lake.operators.pick import first_per_key
 from retail_lake.schemas import GOLD_KEY, GOLD_VALUE_COLUMNS, SERVING_KPIS, conform_by_name
 from retail_lake.settings import DEFAULT_RUN_TS
@@ -84,10 +85,10 @@ def merge_kpi_updates(stage: DataFrame, facts: DataFrame,
     """The serving table after upserting the staged rows: served rows of staged
     keys are replaced by the key's newest staged row; others stay as they are.
     Merging the same batch again gives the same table."""
-    winners = to_serving(staged_winners(stage), run_ts)
-    keys = winners.select(*[F.col(k).alias(f"_k_{k}") for k in GOLD_KEY]).distinct()
-    kept = facts.join(keys, _key_match(facts, keys, "_k_"), "left_anti")
-    return kept.select(*SERVING_COLUMNS).unionByName(winners)
+    updates = to_serving(stage, run_ts)
+    # The staged file becomes source_file, so the same order picks the newest.
+    order = [desc("source_file") if o.column == "stage_file" else o for o in STAGED_ORDER]
+    return upsert(facts.select(*SERVING_COLUMNS), updates, GOLD_KEY, order)
 
 
 def replace_day_partitions(stage: DataFrame, facts: DataFrame,

@@ -147,3 +147,22 @@ def test_page_walk_matches_a_sequential_walk(spark, pages, max_pages):
     assert (got.stop_reason, got.stop_page, got.last_page) == (reason, stop_page, max(kept, default=0))
     assert got.products_kept == sum(p["products"] for p in pages if p["page"] in kept)
     assert got.pages_fetched == len(pages)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(keys, st.integers(0, 9)), min_size=0, max_size=12),
+       st.lists(st.tuples(keys, st.integers(0, 9), st.integers(0, 3)), min_size=0, max_size=12))
+def test_upsert_replaces_each_updated_key_by_its_newest_update(spark, target_rows, update_rows):
+    from retail_lake.operators.merge import upsert
+    target = spark.createDataFrame([(k, v, 0) for k, v in target_rows], "k int, v int, ver int")
+    updates = spark.createDataFrame(update_rows, "k int, v int, ver int")
+    order = [desc("ver"), asc("v")]
+    got = sorted(map(tuple, upsert(target, updates, ["k"], order).collect()), key=repr)
+    newest = {}
+    for k, v, ver in sorted(update_rows, key=lambda r: (-r[2], r[1])):
+        newest.setdefault(k, (k, v, ver))
+    want = [(k, v, 0) for k, v in target_rows if k not in newest] + list(newest.values())
+    assert got == sorted(want, key=repr)
+    again = sorted(map(tuple, upsert(spark.createDataFrame(got, "k int, v int, ver int"), updates, ["k"], order)
+                       .collect()), key=repr)
+    assert again == got
