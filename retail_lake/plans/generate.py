@@ -29,8 +29,9 @@ DEFAULT_PER_DAY = 500
 OPEN_SECOND = 9 * 3600
 TRADING_SECONDS = 13 * 3600
 
-# Buckets used to number the sampling pool without a single-task global sort.
-POOL_BUCKETS = 1024
+# The sampling pool is numbered in buckets given by the first three hex digits
+# of md5(sku): 4,096 buckets, so no single task sorts the whole pool.
+POOL_BUCKET_DIGITS = 3
 
 
 def date_spine(as_of: _dt.date, days: int) -> F.Column:
@@ -62,17 +63,19 @@ def generate_inventory(curated: DataFrame, as_of: _dt.date = DEFAULT_AS_OF,
     return conform(rows, INVENTORY)
 
 
-def indexed_pool(curated: DataFrame, buckets: int = POOL_BUCKETS) -> DataFrame:
-    """Distinct non-NULL (sku, sale_price) pairs numbered densely from 0.
+def indexed_pool(curated: DataFrame) -> DataFrame:
+    """Distinct non-NULL (sku, sale_price) pairs numbered densely from 0, in
+    the order (md5 bucket of the SKU, sku, sale_price).
 
     A global ``row_number`` would run in one task. Instead pairs are bucketed
-    by a hash of the SKU, numbered within each bucket, and shifted by the sizes
-    of the earlier buckets (one small aggregate of at most ``buckets`` rows).
-    The numbering depends only on the data, never on partitioning.
+    by the first hex digits of ``md5(sku)``, numbered within each bucket, and
+    shifted by the sizes of the earlier buckets (one small aggregate of at most
+    4,096 rows). The numbering depends only on the data, never on partitioning.
     """
     pairs = (curated.where(F.col("sku").isNotNull() & F.col("sale_price").isNotNull())
              .select("sku", "sale_price").distinct()
-             .withColumn("_bucket", F.pmod(F.xxhash64("sku"), F.lit(buckets))))
+             .withColumn("_bucket", F.conv(F.substring(F.md5(F.col("sku").cast("string")), 1,
+                                                       POOL_BUCKET_DIGITS), 16, 10).cast("int")))
     sizes = pairs.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_bucket",
