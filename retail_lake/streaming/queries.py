@@ -22,6 +22,7 @@ from retail_lake.streaming.jobs import (
 
 STREAM_LOW_STOCK_ALERTS_SQL = resources.files(__package__).joinpath("stream_low_stock_alerts.sql").read_text()
 STREAM_HOURLY_REVENUE_SQL = resources.files(__package__).joinpath("stream_hourly_revenue.sql").read_text()
+STREAM_DEDUP_TRANSACTIONS_SQL = resources.files(__package__).joinpath("stream_dedup_transactions.sql").read_text()
 
 
 def _run(query) -> None:

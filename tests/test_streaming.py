@@ -121,6 +121,7 @@ def test_land_feed_stream_equals_batch(spark, sf_small):
     ("stream_low_stock_alerts", None),
     ("stream_hourly_revenue", None),
     ("stream_late_sales_report", "late_sales_report"),
+    ("stream_dedup_transactions", None),
 ])
 def test_stream_replays_match_reference_sql(spark, sf_small, name, sql):
     from retail_lake.plans import reference_sql
@@ -239,3 +240,23 @@ def test_sales_kpis_with_a_lateness_horizon_still_match_in_order_input(spark, sf
                      str(tmp_path / "ck"), late_horizon="30 days").awaitTermination()
     got = spark.read.schema(SALES_KPI).parquet(str(tmp_path / "k")).select(*SALES_KPI.fieldNames())
     assert _sorted(got) == _sorted(sales_kpis(sales).select(*SALES_KPI.fieldNames()))
+
+
+def test_dedup_statement_walks_chains_like_the_brute_force(spark, tmp_path):
+    import duckdb
+
+    from retail_lake.streaming.queries import STREAM_DEDUP_TRANSACTIONS_SQL
+    base = dt.datetime(2024, 1, 1, 9, tzinfo=UTC)
+    day = dt.date(2024, 1, 1)
+    # Made-up redelivery chains, as in the stream test above.
+    offsets = {"a": [0, 1, 47, 49, 100], "b": [0, 0, 5], "c": [0, 30, 60, 90, 120], "e": [0, 48, 96.5]}
+    rows = [(tid, 1, 1, 1, 2.0, 2.0, base, base + dt.timedelta(hours=h), day)
+            for tid, hours in offsets.items() for h in hours]
+    path = tmp_path / "store_transactions.parquet"
+    spark.createDataFrame(rows, SALES).toPandas().to_parquet(path)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW store_transactions AS SELECT * FROM read_parquet('{path}')")
+    got = sorted((r[0], r[7].astimezone(UTC)) for r in con.sql(STREAM_DEDUP_TRANSACTIONS_SQL).fetchall())
+    want = sorted((r[0], r[7]) for r in _brute_dedup(rows))
+    assert got == want
