@@ -2,7 +2,7 @@
 -- after the hour ended are counted as late.
 WITH t AS (
     SELECT store_id, quantity, total_price,
-           make_timestamp(CAST(floor(epoch_us(ts) / 3600000000) * 3600000000 AS BIGINT)) AS window_start,
+           to_timestamp(CAST(floor(epoch_us(ts) / 3600000000) * 3600 AS BIGINT)) AS window_start,
            epoch_us(ingested_at) <= (floor(epoch_us(ts) / 3600000000) + 7) * 3600000000 AS counted
     FROM store_transactions WHERE ts IS NOT NULL
 )
