@@ -123,12 +123,16 @@ def test_land_feed_stream_equals_batch(spark, sf_small):
     ("stream_late_sales_report", "late_sales_report"),
     ("stream_dedup_transactions", None),
 ])
-def test_stream_replays_match_reference_sql(spark, sf_small, name, sql):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stream_replays_match_reference_sql(spark, data_root, folder, name, sql):
     from retail_lake.plans import reference_sql
     from retail_lake.streaming import queries
     from tests.compare import assert_same, duck
+    path = data_root / folder
+    if not path.exists():
+        pytest.skip(f"no {folder} tables under the data root")
     statement = reference_sql(sql) if sql else getattr(queries, f"{name.upper()}_SQL")
-    assert_same(getattr(queries, f"{name}_query")(spark, sf_small), duck(sf_small), statement)
+    assert_same(getattr(queries, f"{name}_query")(spark, str(path)), duck(str(path)), statement)
 
 
 def test_alerts_across_batches_and_restart_never_repeat(spark, tmp_path):
