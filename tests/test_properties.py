@@ -166,3 +166,38 @@ def test_upsert_replaces_each_updated_key_by_its_newest_update(spark, target_row
     again = sorted(map(tuple, upsert(spark.createDataFrame(got, "k int, v int, ver int"), updates, ["k"], order)
                        .collect()), key=repr)
     assert again == got
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, sf_small):
+    from retail_lake.plans.catalog import catalog_latest_snapshot, curate_catalog, price_change_history
+    from retail_lake.plans.kpis import gold_kpis
+    from retail_lake.plans.sales import dedupe_transactions
+    from retail_lake.plans.serving import merge_kpi_updates, serving_current_kpis
+    from retail_lake.sources.tables import read_table
+
+    def tables(parts):
+        def load(name):
+            df = read_table(spark, sf_small, name)
+            return df.repartition(parts) if parts else df
+        return {n: load(n) for n in ("store_transactions", "product_feed", "store_stock", "kpi_stage", "kpi_facts")}
+
+    def results(t):
+        curated = curate_catalog(t["product_feed"])
+        return [
+            gold_kpis(t["store_transactions"], curated, t["store_stock"]),
+            catalog_latest_snapshot(curated),
+            price_change_history(curated),
+            dedupe_transactions(t["store_transactions"]),
+            serving_current_kpis(t["kpi_facts"]),
+            merge_kpi_updates(t["kpi_stage"], t["kpi_facts"]),
+        ]
+
+    def rows(df):
+        # Sums of doubles may differ in the last bits with the summation
+        # order, which partitioning changes; the rows chosen must not.
+        def norm(v):
+            return round(v, 6) if isinstance(v, float) else v
+        return sorted(repr(tuple(norm(v) for v in r)) for r in df.collect())
+
+    for a, b in zip(results(tables(None)), results(tables(13))):
+        assert rows(a) == rows(b)
