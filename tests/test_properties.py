@@ -196,7 +196,10 @@ def test_results_do_not_depend_on_input_partitioning(spark, sf_small):
         # Sums of doubles may differ in the last bits with the summation
         # order, which partitioning changes; the rows chosen must not.
         def norm(v):
-            return round(v, 6) if isinstance(v, float) else v
+            if not isinstance(v, float):
+                return v
+            r = round(v, 6)
+            return 0.0 if r == 0 else r
         return sorted(repr(tuple(norm(v) for v in r)) for r in df.collect())
 
     for a, b in zip(results(tables(None)), results(tables(13))):
