@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lake.llm.exact_dedup import with_duplicate_groups
+from retail_lake.llm.language import fit_language_model, identify
 from retail_lake.llm.mixing import mix
-from retail_lake.llm.tables import corpus_table
+from retail_lake.llm.tables import corpus_table, stored
+from retail_lake.llm.url_filter import fit_url_model, fitting_rule, judge_urls, url_host, url_path
+from retail_lake.llm.warc import assemble_captures, read_warc, write_warc
+from retail_lake.settings import new_scratch_dir
 
 
 def exact_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +24,39 @@ def source_mix_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that the training mix takes from it, in training order."""
     return (mix(corpus_table(spark, data_dir, "documents"))
             .select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source", "positions"))
+
+
+def held_out(key: str = "doc_id"):
+    """A fifth of the documents, told by a checksum of their id, is kept out of training."""
+    return F.crc32(F.col(key).cast("string")) % 5 == 0
+
+
+def language_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its language as predicted from the text alone."""
+    docs = corpus_table(spark, data_dir, "documents")
+    model = fit_language_model(docs.filter(~held_out()))
+    return (docs.select("doc_id", held_out().alias("held_out"), identify(model).alias("found"))
+            .select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score"))
+
+
+def url_filter_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, whether its URL is allowed: by rule, or as learned from URLs that rules decide."""
+    pages = corpus_table(spark, data_dir, "pages")
+    labelled = pages.select("url", fitting_rule(url_host("url"), url_path("url"))["verdict"].alias("verdict"))
+    weights = fit_url_model(labelled.filter("verdict IS NOT NULL"))
+    return (judge_urls(pages.select("page_id", "url"), weights)
+            .select("row.page_id", "host", "path", "rule", "verdict", "allow_score"))
+
+
+def warc_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its capture as assembled from WARC files that were written from all pages."""
+    path = new_scratch_dir(spark, "warc")
+    write_warc(corpus_table(spark, data_dir, "pages"), path)
+    captures = stored(assemble_captures(read_warc(spark, path, with_payload=False)).select(
+        "capture_id", F.get("metadata", F.lit(0))["page"].cast("long").alias("page_id"), "capture.payload_bytes",
+        "capture.payload_digest", "capture.record_type", "capture.refers_to", F.col("capture.target_uri").alias("url")),
+        "captures")
+    originals = captures.select(F.col("capture_id").alias("refers_to"), F.col("page_id").alias("original"))
+    return (captures.join(originals, "refers_to", "left")
+            .select("page_id", "payload_bytes", "payload_digest", "record_type",
+                    F.col("original").alias("refers_to"), "url"))
