@@ -77,6 +77,11 @@ class LanguageModel:
         self.within = {f: PairVotes(x[families == f], languages[families == f]) for f in self.families.classes}
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
+        """Language and score per text; a few hundred feature vectors are held at a time."""
+        parts = [self._predict(texts.iloc[i:i + 256]) for i in range(0, len(texts), 256)]
+        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"language": [], "score": []})
+
+    def _predict(self, texts: pd.Series) -> pd.DataFrame:
         x = np.stack([features(text) for text in texts])
         family, sure = self.families.predict(x)
         language = np.empty(len(x), object)
