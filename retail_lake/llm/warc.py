@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_lake.llm.tables import stored
 from retail_lake.settings import DEFAULT_RUN_TS
 
 PAGES_PER_FILE = 10_000
@@ -172,6 +173,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     the request instead of the response. A record stored twice under one identifier counts once;
     records that belong to no response are left out.
     """
+    records = stored(records, "warc-records")
     main = F.col("record_type").isin("response", "revisit")
     captures = records.filter(main).dropDuplicates(["record_id"])
     parts = records.filter(F.col("record_type").isin("request", "metadata")).dropDuplicates(["record_id"])
