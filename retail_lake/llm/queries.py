@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from retail_lake.llm.exact_dedup import with_duplicate_groups
 from retail_lake.llm.language import fit_language_model, identify
 from retail_lake.llm.mixing import mix
+from retail_lake.llm.near_dedup import near_duplicates
 from retail_lake.llm.tables import corpus_table, stored
 from retail_lake.llm.url_filter import fit_url_model, fitting_rule, judge_urls, url_host, url_path
 from retail_lake.llm.warc import assemble_captures, read_warc, write_warc
@@ -60,3 +61,9 @@ def warc_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return (captures.join(originals, "refers_to", "left")
             .select("page_id", "payload_bytes", "payload_digest", "record_type",
                     F.col("original").alias("refers_to"), "url"))
+
+
+def near_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near copies: 3-word shingles with a similarity of 0.9 or more."""
+    found = near_duplicates(corpus_table(spark, data_dir, "documents"), n_words=3, per_mille=900)
+    return found.withColumnRenamed("id", "doc_id")
