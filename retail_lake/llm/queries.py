@@ -9,6 +9,7 @@ from retail_lake.llm.exact_dedup import with_duplicate_groups
 from retail_lake.llm.language import fit_language_model, identify
 from retail_lake.llm.mixing import mix
 from retail_lake.llm.near_dedup import near_duplicates
+from retail_lake.llm.segmentation import model_bytes, sampled_segmentations
 from retail_lake.llm.tables import corpus_table, stored
 from retail_lake.llm.url_filter import fit_url_model, fitting_rule, judge_urls, url_host, url_path
 from retail_lake.llm.warc import assemble_captures, read_warc, write_warc
@@ -67,3 +68,10 @@ def near_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group of near copies: 3-word shingles with a similarity of 0.9 or more."""
     found = near_duplicates(corpus_table(spark, data_dir, "documents"), n_words=3, per_mille=900)
     return found.withColumnRenamed("id", "doc_id")
+
+
+def segmentation_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, distinct sampled segmentations of its whole text, most likely kept first."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return sampled_segmentations(docs, model_bytes()).select(
+        "row.doc_id", F.transform("samples", lambda s: F.size(s["pieces"])).alias("n_pieces"), "samples")
