@@ -9,6 +9,7 @@ from retail_lake.llm.exact_dedup import with_duplicate_groups
 from retail_lake.llm.language import fit_language_model, identify
 from retail_lake.llm.mixing import mix
 from retail_lake.llm.near_dedup import near_duplicates
+from retail_lake.llm.neighbours import nearest_neighbours
 from retail_lake.llm.segmentation import model_bytes, sampled_segmentations
 from retail_lake.llm.tables import corpus_table, stored
 from retail_lake.llm.url_filter import fit_url_model, fitting_rule, judge_urls, url_host, url_path
@@ -75,3 +76,8 @@ def segmentation_query(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return sampled_segmentations(docs, model_bytes()).select(
         "row.doc_id", F.transform("samples", lambda s: F.size(s["pieces"])).alias("n_pieces"), "samples")
+
+
+def neighbours_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    return nearest_neighbours(corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
