@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from retail_lake.llm.exact_dedup import with_duplicate_groups
 from retail_lake.llm.language import fit_language_model, identify
+from retail_lake.llm.main_text import fit_main_text_model, labelled_pages, main_text
 from retail_lake.llm.mixing import mix
 from retail_lake.llm.near_dedup import near_duplicates
 from retail_lake.llm.neighbours import nearest_neighbours
+from retail_lake.llm.repeated_text import repeated_passages
 from retail_lake.llm.segmentation import model_bytes, sampled_segmentations
 from retail_lake.llm.tables import corpus_table, stored
 from retail_lake.llm.url_filter import fit_url_model, fitting_rule, judge_urls, url_host, url_path
@@ -81,3 +83,16 @@ def segmentation_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbours_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     return nearest_neighbours(corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def main_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, the text of its article without what surrounds it."""
+    model = fit_main_text_model(labelled_pages(400))
+    pages = corpus_table(spark, data_dir, "pages").select("page_id", "url", main_text("html", model).alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def repeated_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what is left without the 200-byte strings that occur elsewhere."""
+    found = repeated_passages(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
