@@ -110,18 +110,19 @@ class Lattice:
             score[at, :reach] = chance / total[:, None]
         score[score < 0] = 0
 
-    def walk(self, nodes: np.ndarray, words: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-        """Follow random edges from ``nodes`` to the ends of their words, in the order of ``words``.
+    def walk(self, nodes: np.ndarray, places: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """Follow random edges from ``nodes`` to the ends of their words, one word after the other.
 
-        One row per edge: word, node, edge, its probability and that of the node's other edges.
+        ``places`` are the words' places in their texts; with the texts' seeds they fix the choices.
+        One row per edge: number of the word, node, edge, its probability and that of the other edges.
         """
-        steps = []
+        steps, words = [], np.arange(len(nodes))
         while len(nodes):
             going = self.left[nodes] > 0
-            nodes, words, seeds = nodes[going], words[going], seeds[going]
+            nodes, words, places, seeds = nodes[going], words[going], places[going], seeds[going]
             share = self.share[nodes]
             upto = np.cumsum(share, axis=1)
-            edges = (upto <= (uniform(seeds, words + (len(steps) << 40)) * upto[:, -1])[:, None]).sum(axis=1)
+            edges = (upto <= (uniform(seeds, places + (len(steps) << 40)) * upto[:, -1])[:, None]).sum(axis=1)
             rows = np.arange(len(nodes))
             edges = np.where(share[rows, np.minimum(edges, share.shape[1] - 1)] > 0, edges, share.argmax(axis=1))
             chosen = share[rows, edges]
@@ -196,7 +197,7 @@ def sample_texts(lattice: Lattice, texts: list[np.ndarray], seeds: np.ndarray, k
             break
         salts = np.repeat(seeds[[i for i, _, _ in going]] + np.uint64(turn * int(EVEN_OUT) % (1 << 64)), sizes)
         ordered = np.concatenate([words for _, _, words in going])
-        steps = lattice.walk(np.concatenate([nodes for _, nodes, _ in going]), np.arange(len(ordered)), salts)
+        steps = lattice.walk(np.concatenate([nodes for _, nodes, _ in going]), ordered, salts)
         ends = np.searchsorted(steps[:, 0], np.cumsum(sizes))
         steps[:, 0] = ordered[steps[:, 0].astype(int)]
         for (i, _, _), tail in zip(going, np.split(steps, ends[:-1])):
