@@ -32,6 +32,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(hpath) and files.getFileStatus(hpath).isDirectory()
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from retail_lake.schemas import FEED_PAGES, INVENTORY, LANDED_PRODUCTS, SALES
 from retail_lake.settings import new_scratch_dir
+from retail_lake.sinks.partitioned import path_exists
 from retail_lake.streaming.jobs import (
-    HOURLY, LATE_REPORT, SALES_KPI, closed_windows, start_dedup, start_hourly_revenue, start_land_feed,
-    start_late_sales_report, start_low_stock_alerts, start_sales_kpis, stream_files,
+    ALERTS, HOURLY, LATE_REPORT, SALES_KPI, closed_windows, start_dedup, start_hourly_revenue, start_land_feed,
+    start_late_sales_report, start_low_stock_alerts, start_sales_kpis, stream_table,
 )
 
 
@@ -33,28 +34,28 @@ def _run(query) -> None:
 
 def stream_sales_kpis_query(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_scratch_dir(spark, "stream-sales-kpis")
-    lines = stream_files(spark, data_dir, SALES, "store_transactions.parquet")
+    lines = stream_table(spark, data_dir, "store_transactions", SALES)
     _run(start_sales_kpis(lines, f"{out}/kpis", f"{out}/checkpoint"))
     return spark.read.schema(SALES_KPI).parquet(f"{out}/kpis").select(*SALES_KPI.fieldNames())
 
 
 def stream_late_sales_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_scratch_dir(spark, "stream-late-sales")
-    lines = stream_files(spark, data_dir, SALES, "store_transactions.parquet")
+    lines = stream_table(spark, data_dir, "store_transactions", SALES)
     _run(start_late_sales_report(lines, f"{out}/report", f"{out}/checkpoint"))
     return spark.read.schema(LATE_REPORT).parquet(f"{out}/report").select(*LATE_REPORT.fieldNames())
 
 
 def stream_dedup_transactions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_scratch_dir(spark, "stream-dedup")
-    lines = stream_files(spark, data_dir, SALES, "store_transactions.parquet")
+    lines = stream_table(spark, data_dir, "store_transactions", SALES)
     _run(start_dedup(lines, f"{out}/sales", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/sales").select(*SALES.fieldNames())
 
 
 def stream_hourly_revenue_query(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_scratch_dir(spark, "stream-hourly")
-    lines = stream_files(spark, data_dir, SALES, "store_transactions.parquet")
+    lines = stream_table(spark, data_dir, "store_transactions", SALES)
     for query in start_hourly_revenue(lines, f"{out}/hourly", f"{out}/closed", f"{out}/late",
                                       f"{out}/checkpoint"):
         _run(query)
@@ -65,15 +66,16 @@ def stream_hourly_revenue_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_low_stock_alerts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_scratch_dir(spark, "stream-alerts")
-    stock = stream_files(spark, data_dir, INVENTORY, "store_stock.parquet")
+    stock = stream_table(spark, data_dir, "store_stock", INVENTORY)
     _run(start_low_stock_alerts(stock, f"{out}/alerts", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/alerts").select(
-        "dt", "sku", "store_id", "alert_at", "available", "stock_on_hand", "stock_reserved")
+    if not path_exists(spark, f"{out}/alerts"):  # nothing was low
+        return spark.createDataFrame([], ALERTS)
+    return spark.read.schema(ALERTS).parquet(f"{out}/alerts").select(*ALERTS.fieldNames())
 
 
 def stream_land_feed_query(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_scratch_dir(spark, "stream-land")
-    pages = stream_files(spark, data_dir, FEED_PAGES, "feed_pages.parquet")
+    pages = stream_table(spark, data_dir, "feed_pages", FEED_PAGES)
     _run(start_land_feed(pages, f"{out}/pages", f"{out}/landed", f"{out}/checkpoint"))
     landed = spark.read.schema(LANDED_PRODUCTS).json(f"{out}/landed")
     return landed.select(*LANDED_PRODUCTS.fieldNames()).where(F.col("dt").isNotNull())

@@ -264,3 +264,22 @@ def test_dedup_statement_walks_chains_like_the_brute_force(spark, tmp_path):
     got = sorted((r[0], r[7].astimezone(UTC)) for r in con.sql(STREAM_DEDUP_TRANSACTIONS_SQL).fetchall())
     want = sorted((r[0], r[7]) for r in _brute_dedup(rows))
     assert got == want
+
+
+@pytest.mark.parametrize("query,table", [
+    ("stream_sales_kpis_query", "store_transactions"), ("stream_low_stock_alerts_query", "store_stock"),
+    ("stream_land_feed_query", "feed_pages")])
+def test_streams_read_folders_of_part_files(spark, sf_small, tmp_path, query, table):
+    from retail_lake.streaming import queries
+
+    read_table(spark, sf_small, table).repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    run = getattr(queries, query)
+    assert _sorted(run(spark, str(tmp_path))) == _sorted(run(spark, sf_small))
+
+
+def test_no_alerts_when_nothing_is_low(spark, sf_small, tmp_path):
+    from retail_lake.streaming.queries import stream_low_stock_alerts_query
+
+    full = read_table(spark, sf_small, "store_stock").withColumn("stock_on_hand", F.lit(500)).withColumn("stock_reserved", F.lit(0))
+    full.write.parquet(str(tmp_path / "store_stock.parquet"))
+    assert stream_low_stock_alerts_query(spark, str(tmp_path)).count() == 0
