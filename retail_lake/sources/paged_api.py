@@ -19,12 +19,12 @@ optional ``page-<n>.status``) from the folder named by ``base_url``.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import json
 import os
 import urllib.error
 import urllib.parse
 import urllib.request
-import zlib
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -119,7 +119,7 @@ class PagedProductReader(DataSourceReader):
             status, body = transport.get(page)
             fetched = _dt.datetime.now(_dt.timezone.utc)
             key = f"{self.feed_id}|{self.run_date.isoformat()}|{self.attempt}|{page}"
-            response_id = (self.feed_id << 24) ^ zlib.crc32(key.encode())
+            response_id = int.from_bytes(hashlib.blake2b(key.encode(), digest_size=8).digest()) >> 1
             yield (response_id, self.feed_id, self.run_date, self.attempt, page, status, body, fetched)
 
 

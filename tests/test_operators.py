@@ -121,3 +121,21 @@ def test_gold_plan_has_no_python_or_cartesian_nodes(spark, sf_small):
     plan = gold_kpis_query(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_type_rule_takes_castable_text_and_null(spark):
+    from retail_lake.operators.rules import breaks, of_type
+
+    df = spark.createDataFrame([("7",), ("x7",), (None,)], "sku string")
+    assert [r[0] for r in df.where(breaks(of_type("sku", "long"))).collect()] == ["x7"]
+
+
+def test_feed_numbers_are_json_numbers(spark):
+    from pyspark.sql import functions as F
+    from retail_lake.plans.ingest import json_number, whole_number
+
+    texts = ["12.5", "12.5d", "NaN", "7.0", "7", "7.5", "-1e2", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(json_number(F.col("t")).try_cast("double"), whole_number(F.col("t"))).collect()
+    assert [r[0] for r in rows] == [12.5, None, None, 7.0, 7.0, 7.5, -100.0, None, None]
+    assert [r[1] for r in rows] == [None, None, None, 7, 7, None, -100, None, None]
