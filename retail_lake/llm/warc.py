@@ -33,14 +33,17 @@ RECORD_FIELDS = ("record_id string, record_type string, concurrent_to array<stri
 
 def base32_sha1(content: Column) -> Column:
     """SHA-1 in upper-case base32: each 5 hexadecimal digits make 4 characters."""
-    digest = F.sha1(content)
-
-    def four(i: Column) -> Column:
-        bits = F.conv(F.substr(digest, i * 5 + 1, F.lit(5)), 16, 10).cast("int")
+    def characters(bits: Column) -> Column:
         return F.concat(*(F.substr(F.lit(BASE32), F.shiftright(bits, 5 * k).bitwiseAND(31) + 1, F.lit(1))
                           for k in (3, 2, 1, 0)))
 
-    return F.concat_ws("", F.transform(F.sequence(F.lit(0), F.lit(7)), four))
+    def encoded(digest: Column) -> Column:
+        fives = F.transform(F.sequence(F.lit(0), F.lit(7)),
+                            lambda i: F.conv(F.substr(digest, i * 5 + 1, F.lit(5)), 16, 10).cast("int"))
+        return F.concat_ws("", F.transform(fives, characters))
+
+    # As the element of an array, the digest is computed once and not at each use.
+    return F.transform(F.array(F.sha1(content)), encoded)[0]
 
 
 def warc_record(headers: dict[str, Column | str], block: Column) -> Column:
