@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("--data-dir", required=True)
     daily.add_argument("--warehouse", required=True)
     daily.add_argument("--run-date", type=_dt.date.fromisoformat)
+    daily.add_argument("--fail-on-error", action="store_true", help="stop at a failing KPI rule")
     query = sub.add_parser("query", help="write the result of one query")
     query.add_argument("name")
     query.add_argument("--data-dir", required=True)
@@ -43,22 +44,13 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"retail_lake {args.command}").getOrCreate()
     if args.command == "daily-run":
-        from pyspark.sql import functions as F
+        from retail_lake.jobs.daily import daily_store_ops_run_query
 
-        from retail_lake.jobs.daily import daily_store_ops_run
-        from retail_lake.sources.tables import read_table
-
-        pages = read_table(spark, args.data_dir, "feed_pages")
-        run_date = args.run_date or pages.agg(F.max("run_date")).collect()[0][0]
-        report = daily_store_ops_run(
-            spark, pages, read_table(spark, args.data_dir, "product_feed"),
-            read_table(spark, args.data_dir, "store_transactions"),
-            read_table(spark, args.data_dir, "store_stock"), args.warehouse, run_date,
-            _dt.datetime.now(_dt.timezone.utc), serving_seed=read_table(spark, args.data_dir, "kpi_facts"))
-        rows = report.collect()
-        for r in rows:
-            print(f"{r.run_date} {r.stage:<13} {r.status:<8} {r.rows:>10}  {r.detail}")
-        return 0 if all(r.status in ("ok", "ok_with_failed_rules") for r in rows) else 1
+        report = daily_store_ops_run_query(spark, args.data_dir, args.warehouse, args.run_date,
+                                           _dt.datetime.now(_dt.timezone.utc), args.fail_on_error)
+        for r in report.collect():
+            print(f"{r.step} {r.stage:<13} {r.rows:>10}  {', '.join(r.failed_rules or [])}".rstrip())
+        return 0
     df = _query(args.name)(spark, args.data_dir)
     df.write.mode("overwrite").partitionBy(*args.partition_by).parquet(args.output)
     return 0

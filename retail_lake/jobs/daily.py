@@ -1,14 +1,13 @@
 """The whole daily run for one date, without a scheduler.
 
 1. land the day's fetched pages as raw JSON lines (paging stop rules applied);
-2. curate the landed day into the product table (other days stay);
-3. rebuild the KPI mart for the days touched by rows that arrived since the
-   previous run, behind the KPI rule suite;
-4. merge the new KPI rows into the serving table by (dt, sku, store_id).
-
-Stages run one after the other; a failed quality gate stops the run before
-anything is written to the KPI mart or the serving table. The run returns one
-report row per stage.
+2. curate the day's landed and delivered records into the product table;
+3. build the day's KPI rows;
+4. check them with the KPI rule suite;
+5. merge them into the serving table by (dt, sku, store_id).
+
+Stages run one after the other and touch no other day; rerunning a date
+replaces its own rows. The run returns one report row per stage.
 """
 
 from __future__ import annotations
@@ -17,89 +16,82 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from retail_lake.jobs.ingest import land_pages_job, read_landed
 from retail_lake.jobs.kpis import write_gold_gated
 from retail_lake.jobs.serving import merge_kpi_updates_job
-from retail_lake.jobs.state import read_watermark, write_watermark
 from retail_lake.plans.catalog import curate_catalog
-from retail_lake.plans.kpis import DEFAULT_WATERMARK, gold_kpis, high_water_mark, touched_days
-from retail_lake.plans.quality import QualityGateError
+from retail_lake.plans.kpis import gold_kpis
 from retail_lake.schemas import GOLD_KPIS, PRODUCTS, SERVING_KPIS
-from retail_lake.sinks.partitioned import overwrite_partitions, table_exists
+from retail_lake.settings import DEFAULT_RUN_TS, new_scratch_dir
+from retail_lake.sinks.partitioned import create_partitioned_table, overwrite_partitions, table_exists
+from retail_lake.sources.tables import read_table
 
-REPORT = T.StructType([
-    T.StructField("run_date", T.DateType()), T.StructField("stage", T.StringType()),
-    T.StructField("status", T.StringType()), T.StructField("rows", T.LongType()),
-    T.StructField("detail", T.StringType()),
-])
+REPORT = ("step int, stage string, rows bigint, units bigint, revenue double, failed_rules array<string>, "
+          "replaced bigint")
 
 
 def daily_store_ops_run(spark: SparkSession, pages: DataFrame, product_feed: DataFrame,
                         sales: DataFrame, stock: DataFrame, warehouse: str,
                         run_date: _dt.date, run_ts: _dt.datetime,
                         serving_seed: DataFrame | None = None,
-                        fail_on_error: bool = True) -> DataFrame:
+                        fail_on_error: bool = False) -> DataFrame:
     """Run every stage for ``run_date`` against the tables under ``warehouse``
-    and return the stage report. ``serving_seed`` initialises the serving
-    table the first time it is used."""
-    report: list[tuple] = []
+    and return the stage report.
+
+    ``serving_seed`` initialises the serving table the first time it is used.
+    Failing rules are reported and stored with the run; with ``fail_on_error``
+    they end it in an error that names them, before any KPI is written.
+    """
     paths = {n: f"{warehouse}/{n}" for n in
-             ("landing", "feed_runs", "products", "gold_kpis", "gold_checks", "serving", "state")}
+             ("landing", "feed_runs", "products", "gold_kpis", "gold_checks", "serving")}
+    of_day = F.col("dt") == F.lit(run_date)
 
-    day_pages = pages.where(F.col("run_date") == F.lit(run_date))
-    landed = land_pages_job(spark, day_pages, paths["landing"], paths["feed_runs"])
-    report.append((run_date, "land", "ok", landed.records, f"{landed.runs} feed runs"))
+    landed = land_pages_job(spark, pages.where(F.col("run_date") == F.lit(run_date)),
+                            paths["landing"], paths["feed_runs"])
 
     if not table_exists(spark, paths["products"]):
         overwrite_partitions(curate_catalog(product_feed, run_ts), paths["products"], PRODUCTS)
+    feed = product_feed
     if landed.records:
-        new_day = curate_catalog(read_landed(spark, paths["landing"]), run_ts).where(
-            F.col("dt") == F.lit(run_date))
-        written = overwrite_partitions(new_day, paths["products"], PRODUCTS).rows
-    else:
-        written = 0
-    report.append((run_date, "curate", "ok", written, "product table day replaced"))
+        feed = feed.unionByName(read_landed(spark, paths["landing"], start=run_date, end=run_date))
+    products = overwrite_partitions(curate_catalog(feed, run_ts).where(of_day), paths["products"], PRODUCTS)
     curated = spark.read.schema(PRODUCTS).parquet(paths["products"])
 
-    watermark = read_watermark(spark, paths["state"]) or DEFAULT_WATERMARK
-    days = touched_days(sales, stock, watermark)
-    gold = gold_kpis(sales.join(days, "dt", "left_semi"), curated,
-                     stock.join(days, "dt", "left_semi"), run_ts)
-    try:
-        gated = write_gold_gated(gold, paths["gold_kpis"], paths["gold_checks"], fail_on_error)
-    except QualityGateError as err:
-        report.append((run_date, "gold_kpis", "failed", 0, str(err)))
-        report.append((run_date, "load_serving", "skipped", 0, "quality gate failed"))
-        return spark.createDataFrame(report, REPORT)
-    status = "ok" if gated.success else "ok_with_failed_rules"
-    report.append((run_date, "gold_kpis", status, gated.report.rows, "touched days rebuilt"))
+    gold = gold_kpis(sales.where(of_day), curated, stock.where(of_day), run_ts)
+    gated = write_gold_gated(gold, paths["gold_kpis"], paths["gold_checks"], fail_on_error)
+    failed = [r["rule"] for r in gated.rule_results if not r["success"]]
 
     if serving_seed is not None and not table_exists(spark, paths["serving"]):
         overwrite_partitions(serving_seed, paths["serving"], SERVING_KPIS)
-    staged = spark.read.schema(GOLD_KPIS).parquet(paths["gold_kpis"]).join(days, "dt", "left_semi")
-    staged = staged.withColumn("stage_file", F.lit(f"{paths['gold_kpis']}/run_date={run_date}"))
-    merged = merge_kpi_updates_job(spark, staged, paths["serving"], run_ts)
-    report.append((run_date, "load_serving", "ok", merged.rows, "touched days merged"))
-
-    mark = high_water_mark(sales, stock).collect()[0]["watermark"]
-    if mark is not None:
-        write_watermark(spark, paths["state"], mark)
-    return spark.createDataFrame(report, REPORT)
-
-
-def daily_store_ops_run_query(spark: SparkSession, data_dir: str,
-                              run_ts: _dt.datetime | None = None) -> DataFrame:
-    """The daily run for the latest fetched day of the given tables, in a
-    fresh warehouse folder under the shared scratch root."""
-    from retail_lake.settings import DEFAULT_RUN_TS, new_scratch_dir
-    from retail_lake.sources.tables import read_table
-
+    create_partitioned_table(spark, paths["serving"], SERVING_KPIS)
+    rows = spark.read.schema(GOLD_KPIS).parquet(paths["gold_kpis"]).where(of_day)
+    total = rows.agg(F.count("*").alias("rows"), F.sum("units_sold").alias("units"), F.sum("revenue").alias("revenue")).first()
+    served = spark.read.schema(SERVING_KPIS).parquet(paths["serving"]).where(of_day)
+    new = rows.select(F.col("sku").alias("new_sku"), F.col("store_id").alias("new_store"))
+    replaced = served.join(new, F.col("sku").eqNullSafe(F.col("new_sku"))
+                           & F.col("store_id").eqNullSafe(F.col("new_store")), "left_semi").count()
+    merge_kpi_updates_job(spark, rows.withColumn("stage_file", F.lit(f"{paths['gold_kpis']}/run_date={run_date}")),
+                          paths["serving"], run_ts)
+
+    return spark.createDataFrame([
+        (1, "land", landed.records, None, None, None, None),
+        (2, "curate", products.rows, None, None, None, None),
+        (3, "gold_kpis", *total, None, None),
+        (4, "quality_gate", *total, failed, None),
+        (5, "load_serving", *total, None, replaced),
+    ], REPORT)
+
+
+def daily_store_ops_run_query(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                              run_date: _dt.date | None = None, run_ts: _dt.datetime = DEFAULT_RUN_TS,
+                              fail_on_error: bool = False) -> DataFrame:
+    """The daily run over the tables of a folder: by default for the latest
+    fetched day, in a fresh warehouse under the shared scratch root."""
     pages = read_table(spark, data_dir, "feed_pages")
-    run_date = pages.agg(F.max("run_date")).collect()[0][0]
     return daily_store_ops_run(
         spark, pages, read_table(spark, data_dir, "product_feed"),
         read_table(spark, data_dir, "store_transactions"), read_table(spark, data_dir, "store_stock"),
-        new_scratch_dir(spark, "daily-run"), run_date, run_ts or DEFAULT_RUN_TS,
-        serving_seed=read_table(spark, data_dir, "kpi_facts"))
+        warehouse or new_scratch_dir(spark, "daily-run"),
+        run_date or pages.agg(F.max("run_date")).first()[0], run_ts,
+        serving_seed=read_table(spark, data_dir, "kpi_facts"), fail_on_error=fail_on_error)

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from retail_lake.plans.serving import load_new_stage_files
-from retail_lake.schemas import KPI_STAGE, SERVING_KPIS
-from retail_lake.sinks.partitioned import append_rows, create_partitioned_table
+from retail_lake.jobs.serving import load_new_stage_files_job
+from retail_lake.schemas import KPI_STAGE
 
 # Columns stored in a staged KPI file; the file itself names the batch.
 STAGED_FILE = T.StructType([f for f in KPI_STAGE.fields if f.name != "stage_file"])
@@ -36,9 +35,7 @@ def start_load_stage_files(spark: SparkSession, stage_dir: str, serving_path: st
                            checkpoint: str, run_ts: _dt.datetime,
                            available_now: bool = True) -> StreamingQuery:
     def sink(batch: DataFrame, epoch: int) -> None:
-        create_partitioned_table(batch.sparkSession, serving_path, SERVING_KPIS)
-        facts = batch.sparkSession.read.schema(SERVING_KPIS).parquet(serving_path)
-        append_rows(load_new_stage_files(batch, facts, run_ts), serving_path, SERVING_KPIS)
+        load_new_stage_files_job(batch.sparkSession, batch, serving_path, run_ts)
 
     writer = staged_file_stream(spark, stage_dir).writeStream.foreachBatch(sink).option(
         "checkpointLocation", checkpoint)

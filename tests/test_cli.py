@@ -11,8 +11,7 @@ def test_query_command_writes_partitioned_output(spark, sf_small, tmp_path):
     assert written.count() > 0 and "dt" in written.columns
 
 
-def test_daily_run_command_reports_the_gate(spark, sf_small, tmp_path, capsys):
-    code = main(["daily-run", "--data-dir", sf_small, "--warehouse", str(tmp_path / "wh")])
+def test_daily_run_command_reports_each_stage(spark, sf_small, tmp_path, capsys):
+    assert main(["daily-run", "--data-dir", sf_small, "--warehouse", str(tmp_path / "wh")]) == 0
     lines = capsys.readouterr().out.strip().splitlines()
-    assert [line.split()[1] for line in lines] == ["land", "curate", "gold_kpis", "load_serving"]
-    assert code == (0 if "failed" not in lines[2] else 1)
+    assert [line.split()[1] for line in lines] == ["land", "curate", "gold_kpis", "quality_gate", "load_serving"]

@@ -194,11 +194,40 @@ def test_daily_run_loads_serving_and_reruns_cleanly(spark, sf_small, tmp_path):
     args = (spark, pages, read_table(spark, sf_small, "product_feed"),
             read_table(spark, sf_small, "store_transactions"), read_table(spark, sf_small, "store_stock"),
             str(tmp_path / "wh"), run_date, RUN_TS)
-    report = daily_store_ops_run(*args, serving_seed=facts, fail_on_error=False).collect()
-    assert [r.status for r in report] == ["ok", "ok", "ok_with_failed_rules", "ok"]
+    report = daily_store_ops_run(*args, serving_seed=facts).collect()
+    assert [r.stage for r in report] == ["land", "curate", "gold_kpis", "quality_gate", "load_serving"]
+    sold = args[3].where((F.col("dt") == run_date) & F.col("sku").isNotNull() & F.col("store_id").isNotNull())
+    pairs = {(r.sku, r.store_id) for r in sold.collect()}
+    assert report[2].rows >= len(pairs) > 0
     serving = str(tmp_path / "wh" / "serving")
-    first = sorted(map(repr, map(tuple, spark.read.schema(SERVING_KPIS).parquet(serving).collect())))
-    assert len(first) > 0
-    again = daily_store_ops_run(*args, serving_seed=facts, fail_on_error=False).collect()
-    assert again[2].rows == 0  # nothing arrived since the stored watermark
-    assert sorted(map(repr, map(tuple, spark.read.schema(SERVING_KPIS).parquet(serving).collect()))) == first
+
+    def table():
+        return sorted(map(repr, map(tuple, spark.read.schema(SERVING_KPIS).parquet(serving).collect())))
+
+    first = table()
+    assert len(first) == facts.count() - report[4].replaced + report[4].rows
+    again = daily_store_ops_run(*args, serving_seed=facts).collect()
+    assert again[:4] == report[:4] and again[4].replaced == again[4].rows
+    assert table() == first
+    with pytest.raises(QualityGateError):  # the day's returns break a rule; a sale of -3 pieces is made up for the test
+        returned = args[3].withColumn("quantity", F.lit(-3))
+        daily_store_ops_run(*args[:3], returned, args[4], str(tmp_path / "strict"), *args[6:], fail_on_error=True)
+    assert not (tmp_path / "strict" / "gold_kpis").exists()
+
+
+def test_restart_completes_a_half_loaded_file(spark, sf_small, tmp_path):
+    stage = read_table(spark, sf_small, "kpi_stage")
+    serving = str(tmp_path / "serving")
+    load_new_stage_files_job(spark, stage, str(tmp_path / "whole"), RUN_TS)
+    whole = spark.read.schema(SERVING_KPIS).parquet(str(tmp_path / "whole"))
+    whole.where("sku % 3 = 0").write.partitionBy("dt").parquet(serving)  # what a stopped run had written
+    load_new_stage_files_job(spark, stage, serving, RUN_TS)
+    loaded = spark.read.schema(SERVING_KPIS).parquet(serving)
+    assert loaded.count() == stage.count() and loaded.exceptAll(whole).isEmpty()
+
+
+def test_merging_again_later_rewrites_nothing(spark, sf_small, tmp_path):
+    stage = read_table(spark, sf_small, "kpi_stage")
+    serving = str(tmp_path / "serving")
+    assert merge_kpi_updates_job(spark, stage, serving, RUN_TS).rows > 0
+    assert merge_kpi_updates_job(spark, stage, serving, RUN_TS + dt.timedelta(days=1)).rows == 0
