@@ -1,59 +1,12 @@
--- Next-week daily forecast per product and store: weekday mean blended with the
--- recent mean over the last four weeks of stocked days, sell-out days left out
--- unless every day sold out; reorder units cover the week plus safety stock.
+-- Next-week daily forecast per product and store that was ever stocked or sold:
+-- weekday mean of four weeks blended with the mean of two, sell-out days left
+-- out unless every day sold out; reorder units cover the week plus safety stock.
 WITH {{inventory_current}},
-last AS (SELECT MAX(dt) AS d FROM store_transactions),
-units AS (
-    SELECT sku, store_id, dt, SUM(quantity) AS units FROM store_transactions
-    WHERE sku IS NOT NULL AND store_id IS NOT NULL
-      AND dt BETWEEN (SELECT d FROM last) - 27 AND (SELECT d FROM last)
-    GROUP BY ALL
-),
-hist AS (
-    SELECT i.sku, i.store_id, i.dt, CAST(COALESCE(u.units, 0) AS DOUBLE) AS units,
-           (i.stock_on_hand IS NULL OR COALESCE(u.units, 0) >= i.stock_on_hand) AS censored,
-           i.stock_on_hand - i.stock_reserved AS available
-    FROM inventory_current i
-    LEFT JOIN units u ON i.sku = u.sku AND i.store_id = u.store_id AND i.dt = u.dt
-    WHERE i.sku IS NOT NULL AND i.dt BETWEEN (SELECT d FROM last) - 27 AND (SELECT d FROM last)
-),
-recent AS (
-    SELECT sku, store_id,
-           COALESCE(AVG(units) FILTER (WHERE NOT censored), AVG(units)) AS recent_mean,
-           COALESCE(STDDEV_SAMP(units) FILTER (WHERE NOT censored), STDDEV_SAMP(units)) AS recent_sd
-    FROM hist WHERE dt > (SELECT d FROM last) - 14 GROUP BY sku, store_id
-),
-by_weekday AS (
-    SELECT sku, store_id, dayofweek(dt) AS wd,
-           COALESCE(AVG(units) FILTER (WHERE NOT censored), AVG(units)) AS weekday_mean
-    FROM hist GROUP BY ALL
-),
-pairs AS (
-    SELECT sku, store_id, arg_max_null(available, dt) AS available_now,
-           COALESCE(AVG(units) FILTER (WHERE NOT censored), AVG(units)) AS window_mean
-    FROM hist GROUP BY sku, store_id
-),
-days AS (
-    SELECT p.*, CAST((SELECT d FROM last) + CAST(k AS INTEGER) AS DATE) AS dt
-    FROM pairs p, range(1, 8) AS r(k)
-),
-joined AS (
-    SELECT d.*, r.recent_mean, r.recent_sd, w.weekday_mean,
-           COALESCE(r.recent_mean, d.window_mean) AS level
-    FROM days d
-    LEFT JOIN recent r ON r.sku = d.sku AND r.store_id = d.store_id
-    LEFT JOIN by_weekday w ON w.sku = d.sku AND w.store_id = d.store_id AND w.wd = dayofweek(d.dt)
-),
-f AS (
-    SELECT sku, store_id, dt, available_now, COALESCE(recent_sd, 0.0) AS sd,
-           CASE WHEN weekday_mean IS NOT NULL AND level IS NOT NULL
-                THEN 0.5 * weekday_mean + (1 - 0.5) * level
-                ELSE COALESCE(weekday_mean, level, 0.0) END AS forecast_units
-    FROM joined
-),
-wk AS (SELECT sku, store_id, SUM(forecast_units) AS week_units FROM f GROUP BY sku, store_id)
-SELECT f.sku, f.store_id, f.dt, CAST(f.forecast_units AS DOUBLE) AS forecast_units,
-       CAST(wk.week_units AS DOUBLE) AS week_units, f.available_now,
-       CAST(ceil(greatest(0.0, wk.week_units + 1.65 * f.sd * sqrt(7.0) - COALESCE(f.available_now, 0)))
+seen_sales AS (SELECT * FROM store_transactions),
+seen_inventory AS (SELECT * FROM inventory_current),
+{{forecast_days}},
+week AS (SELECT sku, store_id, SUM(forecast_units) AS week_units FROM planned GROUP BY sku, store_id)
+SELECT p.sku, p.store_id, p.dt, p.forecast_units, w.week_units, p.available_now,
+       CAST(ceil(round(greatest(0.0, w.week_units + 1.65 * p.spread * sqrt(7.0) - COALESCE(p.available_now, 0)), 6))
             AS BIGINT) AS reorder_units
-FROM f JOIN wk ON f.sku = wk.sku AND f.store_id = wk.store_id
+FROM planned p JOIN week w ON p.sku = w.sku AND p.store_id = w.store_id

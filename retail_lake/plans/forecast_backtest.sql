@@ -2,74 +2,17 @@
 -- sale day, scored per store on the held-out week against a same-weekday
 -- naive forecast.
 WITH cut AS (SELECT MAX(dt) - 7 AS d FROM store_transactions),
-train_sales AS (SELECT * FROM store_transactions WHERE dt <= (SELECT d FROM cut)),
-train_stock AS (SELECT * FROM store_stock WHERE dt <= (SELECT d FROM cut)),
-train_inventory AS (
+seen_sales AS (SELECT * FROM store_transactions WHERE dt <= (SELECT d FROM cut)),
+seen_inventory AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (
             PARTITION BY dt, sku, store_id
             ORDER BY ingested_at DESC NULLS LAST, stock_on_hand DESC NULLS LAST,
                      stock_reserved DESC NULLS LAST) AS rn
-        FROM train_stock
+        FROM store_stock WHERE dt <= (SELECT d FROM cut)
     ) WHERE rn = 1
 ),
-last AS (SELECT MAX(dt) AS d FROM train_sales),
-units AS (
-    SELECT sku, store_id, dt, SUM(quantity) AS units FROM train_sales
-    WHERE sku IS NOT NULL AND store_id IS NOT NULL
-      AND dt BETWEEN (SELECT d FROM last) - 27 AND (SELECT d FROM last)
-    GROUP BY ALL
-),
-hist AS (
-    SELECT i.sku, i.store_id, i.dt, CAST(COALESCE(u.units, 0) AS DOUBLE) AS units,
-           (i.stock_on_hand IS NULL OR COALESCE(u.units, 0) >= i.stock_on_hand) AS censored,
-           i.stock_on_hand - i.stock_reserved AS available
-    FROM train_inventory i
-    LEFT JOIN units u ON i.sku = u.sku AND i.store_id = u.store_id AND i.dt = u.dt
-    WHERE i.sku IS NOT NULL AND i.dt BETWEEN (SELECT d FROM last) - 27 AND (SELECT d FROM last)
-),
-recent AS (
-    SELECT sku, store_id,
-           COALESCE(AVG(units) FILTER (WHERE NOT censored), AVG(units)) AS recent_mean,
-           COALESCE(STDDEV_SAMP(units) FILTER (WHERE NOT censored), STDDEV_SAMP(units)) AS recent_sd
-    FROM hist WHERE dt > (SELECT d FROM last) - 14 GROUP BY sku, store_id
-),
-by_weekday AS (
-    SELECT sku, store_id, dayofweek(dt) AS wd,
-           COALESCE(AVG(units) FILTER (WHERE NOT censored), AVG(units)) AS weekday_mean
-    FROM hist GROUP BY ALL
-),
-pairs AS (
-    SELECT sku, store_id, arg_max_null(available, dt) AS available_now,
-           COALESCE(AVG(units) FILTER (WHERE NOT censored), AVG(units)) AS window_mean
-    FROM hist GROUP BY sku, store_id
-),
-days AS (
-    SELECT p.*, CAST((SELECT d FROM last) + CAST(k AS INTEGER) AS DATE) AS dt
-    FROM pairs p, range(1, 8) AS r(k)
-),
-joined AS (
-    SELECT d.*, r.recent_mean, r.recent_sd, w.weekday_mean,
-           COALESCE(r.recent_mean, d.window_mean) AS level
-    FROM days d
-    LEFT JOIN recent r ON r.sku = d.sku AND r.store_id = d.store_id
-    LEFT JOIN by_weekday w ON w.sku = d.sku AND w.store_id = d.store_id AND w.wd = dayofweek(d.dt)
-),
-f AS (
-    SELECT sku, store_id, dt, available_now, COALESCE(recent_sd, 0.0) AS sd,
-           CASE WHEN weekday_mean IS NOT NULL AND level IS NOT NULL
-                THEN 0.5 * weekday_mean + (1 - 0.5) * level
-                ELSE COALESCE(weekday_mean, level, 0.0) END AS forecast_units
-    FROM joined
-),
-wk AS (SELECT sku, store_id, SUM(forecast_units) AS week_units FROM f GROUP BY sku, store_id),
-forecast AS (
-SELECT f.sku, f.store_id, f.dt, CAST(f.forecast_units AS DOUBLE) AS forecast_units,
-       CAST(wk.week_units AS DOUBLE) AS week_units, f.available_now,
-       CAST(ceil(greatest(0.0, wk.week_units + 1.65 * f.sd * sqrt(7.0) - COALESCE(f.available_now, 0)))
-            AS BIGINT) AS reorder_units
-FROM f JOIN wk ON f.sku = wk.sku AND f.store_id = wk.store_id
-),
+{{forecast_days}},
 sold AS (
     SELECT sku, store_id, dt, SUM(quantity) AS actual FROM store_transactions
     WHERE dt > (SELECT d FROM cut) AND sku IS NOT NULL AND store_id IS NOT NULL GROUP BY ALL
@@ -79,10 +22,11 @@ week_before AS (
     WHERE dt > (SELECT d FROM cut) - 7 AND dt <= (SELECT d FROM cut) GROUP BY ALL
 ),
 scored AS (
-    SELECT f.store_id, f.sku, f.forecast_units, COALESCE(s.actual, 0) AS actual, COALESCE(n.naive, 0) AS naive
-    FROM forecast f
-    LEFT JOIN sold s ON s.sku = f.sku AND s.store_id = f.store_id AND s.dt = f.dt
-    LEFT JOIN week_before n ON n.sku = f.sku AND n.store_id = f.store_id AND n.dt = f.dt
+    SELECT store_id, sku, COALESCE(f.forecast_units, 0) AS forecast_units, COALESCE(s.actual, 0) AS actual,
+           COALESCE(n.naive, 0) AS naive
+    FROM planned f
+    FULL JOIN sold s USING (sku, store_id, dt)
+    LEFT JOIN week_before n USING (sku, store_id, dt)
 )
 SELECT store_id, COUNT(DISTINCT sku) AS skus, COUNT(*) AS days, CAST(SUM(actual) AS BIGINT) AS actual_units,
        SUM(forecast_units) AS forecast_units, AVG(forecast_units - actual) AS bias,

@@ -75,35 +75,21 @@ def test_schema_drift_flags_quoted_missing_and_unknown_fields(spark):
 
 def _brute_forecast(sales, stock, horizon=7, weeks=4, recent_days=14, w=0.5):
     last = sales["dt"].max()
-    start = last - dt.timedelta(days=7 * weeks - 1)
-    stock = stock[(stock["dt"] >= start) & (stock["dt"] <= last) & stock["sku"].notna()]
-    stock = (stock.sort_values(["ingested_at", "stock_on_hand", "stock_reserved"], na_position="first")
-             .groupby(["dt", "sku", "store_id"], dropna=False).tail(1))
-    s = sales[sales["sku"].notna() & sales["store_id"].notna() & (sales["dt"] >= start) & (sales["dt"] <= last)]
-    units = s.groupby(["sku", "store_id", "dt"])["quantity"].sum().rename("units").reset_index()
-    h = stock.merge(units, on=["sku", "store_id", "dt"], how="left")
-    h["units"] = h["units"].fillna(0).astype(float)
-    h["censored"] = h["stock_on_hand"].isna() | (h["units"] >= h["stock_on_hand"])
-
-    def mean(g):
-        clean = g.loc[~g["censored"], "units"]
-        return clean.mean() if len(clean) else g["units"].mean()
-    out = {}
-    for (sku, store), g in h.groupby(["sku", "store_id"]):
-        recent = g[g["dt"] > last - dt.timedelta(days=recent_days)]
-        level = mean(recent) if len(recent) else None
-        if level is None or pd.isna(level):
-            level = mean(g)
-        for k in range(1, horizon + 1):
-            d = last + dt.timedelta(days=k)
-            wd = g[pd.to_datetime(g["dt"]).dt.dayofweek == pd.Timestamp(d).dayofweek]
-            wm = mean(wd) if len(wd) else None
-            if wm is not None and not pd.isna(wm) and not pd.isna(level):
-                f = w * wm + (1 - w) * level
-            else:
-                f = next((x for x in (wm, level) if x is not None and not pd.isna(x)), 0.0)
-            out[(sku, store, d)] = f
-    return out
+    stock = stock[(stock["dt"] <= last) & stock["sku"].notna() & stock["store_id"].notna()]
+    stock = stock.sort_values(["ingested_at", "stock_on_hand", "stock_reserved"], na_position="first")
+    on_hand = {(r.sku, r.store_id, r.dt): r.stock_on_hand for r in stock.itertuples()}
+    units = {}
+    for r in sales[sales["sku"].notna() & sales["store_id"].notna()].itertuples():
+        units[r.sku, r.store_id, r.dt] = units.get((r.sku, r.store_id, r.dt), 0) + r.quantity
+
+    def mean(pair, ages):
+        days = [(*pair, last - dt.timedelta(days=a)) for a in ages]
+        clean = [d for d in days if d not in on_hand or units.get(d, 0) < on_hand[d]]
+        return sum(units.get(d, 0) for d in clean or days) / len(clean or days)
+    return {(*pair, last + dt.timedelta(days=k)):
+            w * mean(pair, [7 * i - k for i in range(1, 2 * weeks) if 0 <= 7 * i - k < 7 * weeks])
+            + (1 - w) * mean(pair, range(recent_days))
+            for pair in {key[:2] for key in [*on_hand, *units]} for k in range(1, horizon + 1)}
 
 
 def test_forecast_matches_brute_force(spark, sf_small):
@@ -115,6 +101,24 @@ def test_forecast_matches_brute_force(spark, sf_small):
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
 
+def test_forecast_covers_pairs_without_stock_or_recent_history(spark):
+    day = dt.date(2024, 2, 28)
+    at = dt.datetime(2024, 2, 29)
+    sales = spark.createDataFrame(
+        [(1, 1, 14, day), (2, 1, 3, dt.date(2023, 12, 1)), (None, 1, 9, day), (3, None, 9, day)],
+        "sku long, store_id int, quantity int, dt date")
+    stock = spark.createDataFrame([(4, 1, 5, 1, at, day)], "sku long, store_id int, stock_on_hand int, "
+                                  "stock_reserved int, ingested_at timestamp, dt date")
+    rows = {(r.sku, r.dt): r for r in demand_forecast(sales, stock).collect()}
+    assert {sku for sku, _ in rows} == {1, 2, 4} and len(rows) == 21
+    never_stocked = rows[1, day + dt.timedelta(days=1)]
+    assert never_stocked.available_now is None and never_stocked.forecast_units == 0.5 * 0 + 0.5 * 14 / 14
+    assert rows[1, day + dt.timedelta(days=7)].forecast_units == 0.5 * 14 / 4 + 0.5 * 14 / 14
+    assert never_stocked.week_units == 0.5 * 14 / 4 + 7 * 0.5
+    assert rows[2, day + dt.timedelta(days=1)].week_units == 0 and rows[2, day + dt.timedelta(days=1)].reorder_units == 0
+    assert rows[4, day + dt.timedelta(days=1)].available_now == 4
+
+
 def test_forecast_beats_seasonal_naive_on_held_out_week(spark, sf_mid):
     """Hold out the last week; the forecast is a mean forecast, so it is
     scored by squared error against last week's same-weekday sales."""
@@ -144,7 +148,7 @@ def test_backtest_matches_a_direct_scoring(spark, sf_small):
     pred = spark_rows(demand_forecast(sales.where(F.col("dt") <= cut), stock.where(F.col("dt") <= cut)))
     s = spark_rows(sales.where("sku IS NOT NULL AND store_id IS NOT NULL"))
     held = s[s["dt"] > cut].groupby(["sku", "store_id", "dt"])["quantity"].sum().rename("actual")
-    merged = pred.merge(held.reset_index(), on=["sku", "store_id", "dt"], how="left").fillna({"actual": 0})
+    merged = pred.merge(held.reset_index(), on=["sku", "store_id", "dt"], how="outer").fillna({"forecast_units": 0, "actual": 0})
     for store, g in merged.groupby("store_id"):
         err = g["forecast_units"] - g["actual"]
         r = got[store]
