@@ -18,6 +18,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from retail_lake.settings import apply_cluster_conf
+
 
 def _query(spec: str):
     module, _, name = spec.rpartition(".")
@@ -43,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"retail_lake {args.command}").getOrCreate()
+    apply_cluster_conf(spark)
     if args.command == "daily-run":
         from retail_lake.jobs.daily import daily_store_ops_run_query
 

@@ -4,6 +4,7 @@ off a quarantine, and fold new days into the versioned product dimension."""
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,19 @@ from pyspark.sql import types as T
 
 from retail_lake.plans.catalog import curate_catalog, merge_scd2_parts, split_quarantine
 from retail_lake.schemas import PRODUCTS
-from retail_lake.settings import new_scratch_dir
+from retail_lake.settings import DEFAULT_RUN_TS, new_scratch_dir
 from retail_lake.sinks.partitioned import (
-    WriteReport, append_rows, create_partitioned_table, overwrite_partitions, table_exists,
+    WriteReport, append_rows, create_partitioned_table, empty_days, overwrite_partitions, table_exists,
 )
+from retail_lake.sources.tables import read_table
 
 QUARANTINE = T.StructType(list(PRODUCTS.fields) + [
     T.StructField("failed_rules", T.ArrayType(T.StringType()), True)])
 
+PRODUCT_RUNS = T.StructType(list(PRODUCTS.fields) + [T.StructField("run", T.StringType())])
+RUN_FILES = T.StructType([T.StructField("source_path", T.StringType()), T.StructField("run", T.StringType())])
+FINISHED_RUNS = T.StructType([T.StructField("run", T.StringType())])
+
 DIMENSION = T.StructType([
     T.StructField("sku", T.LongType()), T.StructField("valid_from", T.DateType()),
     T.StructField("valid_to", T.DateType()), T.StructField("name", T.StringType()),
@@ -36,10 +42,53 @@ def curate_catalog_job(feed: DataFrame, table_path: str, run_ts: _dt.datetime) -
 def curate_with_quarantine_job(feed: DataFrame, table_path: str, quarantine_path: str,
                                run_ts: _dt.datetime) -> tuple[WriteReport, WriteReport]:
     """Write passing rows to the product table and failing rows, with their
-    failed rules, to the quarantine table; both by dt."""
+    failed rules, to the quarantine table; both by dt.
+
+    A day whose rows now all go to one table is emptied in the other, so that
+    after a corrected rerun the two still hold every row once."""
     good, bad = split_quarantine(curate_catalog(feed, run_ts))
-    return (overwrite_partitions(good, table_path, PRODUCTS),
-            overwrite_partitions(bad, quarantine_path, QUARANTINE))
+    reports = (overwrite_partitions(good, table_path, PRODUCTS),
+               overwrite_partitions(bad, quarantine_path, QUARANTINE))
+    good_days, bad_days = good.select("dt"), bad.select("dt")
+    empty_days(bad_days.subtract(good_days), table_path, PRODUCTS)
+    empty_days(good_days.subtract(bad_days), quarantine_path, QUARANTINE)
+    return reports
+
+
+def curate_new_files_job(feed: DataFrame, table_path: str, state_path: str,
+                         run_ts: _dt.datetime) -> WriteReport:
+    """Curate the records of files that no finished run has curated yet.
+
+    A run first stores the list of its files, then appends their curated rows
+    under its own ``run`` partition, and is marked finished last, in one small
+    file. What a stopped run left behind is not listed as finished:
+    ``read_curated_runs`` leaves it out and the next run curates its files
+    anew. Without new files nothing is written.
+    """
+    spark = feed.sparkSession
+    files, finished = f"{state_path}/files", f"{state_path}/finished"
+    create_partitioned_table(spark, table_path, PRODUCT_RUNS, ("dt", "run"))
+    create_partitioned_table(spark, files, RUN_FILES, ("run",))
+    create_partitioned_table(spark, finished, FINISHED_RUNS, ())
+    done = (spark.read.schema(RUN_FILES).parquet(files)
+            .join(spark.read.schema(FINISHED_RUNS).parquet(finished), "run", "left_semi"))
+    new = feed.join(done, feed["source_path"].eqNullSafe(done["source_path"]), "left_anti").select("source_path")
+    if new.isEmpty():
+        return WriteReport(table_path, 0)
+    run = F.lit(f"run-{uuid.uuid4().hex}")
+    append_rows(new.distinct().withColumn("run", run), files, RUN_FILES, ("run",))
+    mine = spark.read.schema(RUN_FILES).parquet(files).where(F.col("run") == run)
+    rows = feed.join(mine, feed["source_path"].eqNullSafe(mine["source_path"]), "left_semi")
+    report = append_rows(curate_catalog(rows, run_ts).withColumn("run", run), table_path, PRODUCT_RUNS, ("dt", "run"))
+    spark.range(1).select(run.alias("run")).coalesce(1).write.mode("append").parquet(finished)
+    return report
+
+
+def read_curated_runs(spark: SparkSession, table_path: str, state_path: str) -> DataFrame:
+    """The product rows of all finished runs."""
+    finished = spark.read.schema(FINISHED_RUNS).parquet(f"{state_path}/finished")
+    return (spark.read.schema(PRODUCT_RUNS).parquet(table_path).join(finished, "run", "left_semi")
+            .select(*PRODUCTS.fieldNames()))
 
 
 def merge_dimension_job(spark: SparkSession, curated: DataFrame, dimension_path: str) -> dict[str, int]:
@@ -68,3 +117,14 @@ def merge_dimension_job(spark: SparkSession, curated: DataFrame, dimension_path:
     opened = overwrite_partitions(spark.read.schema(DIMENSION).parquet(f"{staged}/current"),
                                   dimension_path, DIMENSION, ("is_current",))
     return {"closed_appended": closed.rows, "open_versions": opened.rows}
+
+
+def curate_new_files_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product table after two runs: one when half of the landed files
+    were there, one with all of them."""
+    feed = read_table(spark, data_dir, "product_feed")
+    out = new_scratch_dir(spark, "curate-new-files")
+    early = feed.where(F.xxhash64("source_path") % 2 == 0)
+    for landed in (early, feed):
+        curate_new_files_job(landed, f"{out}/products", f"{out}/state", DEFAULT_RUN_TS)
+    return read_curated_runs(spark, f"{out}/products", f"{out}/state")

@@ -4,7 +4,7 @@ cover."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_lake.functions.ordering import desc
@@ -79,18 +79,16 @@ def inventory_gaps(stock: DataFrame, feed: DataFrame) -> DataFrame:
 def days_of_cover(stock: DataFrame, sales: DataFrame, window_days: int = 7) -> DataFrame:
     """Days of available stock left at the trailing ``window_days`` sales rate.
 
-    Daily units are aggregated per (sku, store, day) and each day's total is
-    credited to the ``window_days`` days whose trailing window contains it; the
-    trailing sums then join the inventory on the full key. Everything is an
-    aggregate or an equi-join, with work bounded by keys x days.
+    Daily units and stock rows are put together, so that one window per
+    (sku, store) over the days gives each stock row its trailing sum.
     """
-    daily = sales.groupBy("sku", "store_id", "dt").agg(F.sum("quantity").alias("_units"))
-    credited = daily.select(
-        "sku", "store_id", "_units",
-        F.explode(F.sequence(F.col("dt"), F.date_add(F.col("dt"), window_days - 1))).alias("dt"),
-    ).groupBy("sku", "store_id", "dt").agg(F.sum("_units").alias("units_7d"))
-    inv = reduce_inventory(stock).where(F.col("sku").isNotNull())
-    joined = inv.join(credited, ["dt", "sku", "store_id"], "left")
+    known = F.col("sku").isNotNull() & F.col("store_id").isNotNull() & F.col("dt").isNotNull()
+    daily = sales.where(known).groupBy("sku", "store_id", "dt").agg(F.sum("quantity").alias("_units"))
+    inv = reduce_inventory(stock).where(F.col("sku").isNotNull()).withColumn("_stocked", F.lit(True))
+    trailing = (Window.partitionBy("sku", "store_id").orderBy(F.unix_date("dt"))
+                .rangeBetween(1 - window_days, 0))
+    joined = (inv.unionByName(daily, allowMissingColumns=True)
+              .withColumn("units_7d", F.sum("_units").over(trailing)).where("_stocked"))
     avail = available(F.col("stock_on_hand"), F.col("stock_reserved"))
     units = F.coalesce(F.col("units_7d"), F.lit(0)).cast("long")
     cover = F.when((units > 0) & avail.isNotNull(), avail / (units / F.lit(float(window_days))))

@@ -119,13 +119,12 @@ def weekly_category_growth(gold: DataFrame) -> DataFrame:
     against the previous week."""
     weekly = (gold.groupBy(monday_of(F.col("dt")).alias("week"), "category")
               .agg(F.sum("revenue").alias("revenue")))
-    prev = weekly.select(F.date_add("week", 7).alias("_week"), F.col("category").alias("_category"),
-                         F.col("revenue").alias("prev_revenue"))
-    joined = weekly.join(
-        prev, (weekly["week"] == prev["_week"]) & weekly["category"].eqNullSafe(prev["_category"]), "left")
+    by_week = Window.partitionBy("category").orderBy("week")
+    follows = F.lag("week").over(by_week) == F.date_sub("week", 7)
+    weekly = weekly.withColumn("prev_revenue", F.when(follows, F.lag("revenue").over(by_week)))
     growth = F.when(F.col("prev_revenue") > 0,
                     (F.col("revenue") - F.col("prev_revenue")) / F.col("prev_revenue") * 100)
-    return joined.select("week", "category", "revenue", "prev_revenue", growth.alias("growth_pct"))
+    return weekly.select("week", "category", "revenue", "prev_revenue", growth.alias("growth_pct"))
 
 
 def stock_out_streaks(gold: DataFrame) -> DataFrame:

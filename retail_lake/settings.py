@@ -88,3 +88,13 @@ CLUSTER_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
+
+
+def apply_cluster_conf(spark: SparkSession) -> None:
+    """Apply ``CLUSTER_CONF`` to a session on a cluster, where the user has not
+    set a value."""
+    if (spark.sparkContext.master or "").startswith("local"):
+        return
+    for key, value in CLUSTER_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

@@ -75,6 +75,17 @@ def overwrite_partitions(df: DataFrame, path: str, schema: T.StructType,
     return WriteReport(path, int(obs.get.get("rows", 0)))
 
 
+def empty_days(days: DataFrame, path: str, schema: T.StructType) -> None:
+    """Replace the rows of each ``dt`` in ``days`` with nothing, where the
+    table at ``path`` has that day. One step per day."""
+    spark = days.sparkSession
+    empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != "dt"]))
+    stored = spark.read.schema(schema).parquet(path).select("dt")
+    for (day,) in days.select("dt").intersect(stored).collect():
+        name = day.isoformat() if day else "__HIVE_DEFAULT_PARTITION__"
+        empty.write.mode("overwrite").parquet(f"{path}/dt={name}")
+
+
 def append_rows(df: DataFrame, path: str, schema: T.StructType,
                 partition_by: tuple[str, ...] = ("dt",)) -> WriteReport:
     """Append conformed rows to a partitioned table."""

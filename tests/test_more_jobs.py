@@ -5,7 +5,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from retail_lake.jobs.catalog import QUARANTINE, curate_with_quarantine_job
+from retail_lake.jobs.catalog import (
+    QUARANTINE, curate_new_files_job, curate_with_quarantine_job, read_curated_runs,
+)
 from retail_lake.jobs.generate import generate_inventory_job, generate_sales_job
 from retail_lake.jobs.inventory import SNAPSHOTS, latest_inventory_job
 from retail_lake.jobs.sales import DEDUPED_SALES, dedupe_transactions_job
@@ -30,6 +32,36 @@ def test_quarantine_split_holds_every_row_once(spark, sf_small, tmp_path):
     assert p.where("sku IS NULL OR dt IS NULL OR NOT regular_price > 0").count() == 0
 
 
+def test_corrected_day_leaves_quarantine(spark, tmp_path):
+    schema = "source_path string, sku long, name string, regularPrice double, salePrice double, categoryPath array<struct<name string>>"
+    paths = str(tmp_path / "p"), str(tmp_path / "q")
+
+    def run(*prices):
+        rows = [(f"raw/dt=2024-01-0{i + 1}/a.json", i, "pen", p, p, None) for i, p in enumerate(prices)]
+        curate_with_quarantine_job(spark.createDataFrame(rows, schema), *paths, RUN_TS)
+        return [sorted(r.sku for r in spark.read.schema(s).parquet(p).collect())
+                for p, s in zip(paths, (PRODUCTS, QUARANTINE))]
+
+    assert run(5.0, -1.0) == [[0], [1]]
+    assert run(5.0, 4.0) == [[0, 1], []]
+    assert run(-5.0) == [[1], [0]]
+
+
+def test_new_files_are_curated_once_across_restarts(spark, sf_small, tmp_path):
+    feed = read_table(spark, sf_small, "product_feed")
+    table, state = str(tmp_path / "p"), str(tmp_path / "s")
+    curate_new_files_job(feed.where("xxhash64(source_path) % 3 = 0"), table, state, RUN_TS)
+    # A run that stopped before its end: its rows and file list are there, its mark is not.
+    for path, partitions in ((table, ("dt", "run")), (f"{state}/files", ("run",))):
+        (spark.read.parquet(path).withColumn("run", F.lit("run-stopped"))
+         .write.mode("append").partitionBy(*partitions).parquet(path))
+    assert curate_new_files_job(feed, table, state, RUN_TS).rows > 0
+    assert _rows(read_curated_runs(spark, table, state)) == _rows(curate_catalog(feed, RUN_TS).select(*PRODUCTS.fieldNames()))
+    files = sorted(map(str, tmp_path.rglob("*.parquet")))
+    assert curate_new_files_job(feed, table, state, RUN_TS).rows == 0
+    assert sorted(map(str, tmp_path.rglob("*.parquet"))) == files
+
+
 def test_generator_writes_replace_only_generated_days(spark, sf_small, tmp_path):
     curated = curate_catalog(read_table(spark, sf_small, "product_feed"))
     inv_path, sales_path = str(tmp_path / "inv"), str(tmp_path / "sales")
