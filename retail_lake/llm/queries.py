@@ -14,7 +14,8 @@ from retail_lake.llm.neighbours import nearest_neighbours
 from retail_lake.llm.repeated_text import repeated_passages
 from retail_lake.llm.segmentation import model_bytes, sampled_segmentations
 from retail_lake.llm.tables import corpus_table, stored
-from retail_lake.llm.url_filter import fit_url_model, fitting_rule, judge_urls, url_host, url_path
+from retail_lake.llm.url_filter import fit_url_model, judge_urls
+from retail_lake.llm.url_labels import labelled_urls
 from retail_lake.llm.warc import assemble_captures, read_warc, write_warc
 from retail_lake.settings import new_scratch_dir
 
@@ -45,10 +46,9 @@ def language_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_filter_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page, whether its URL is allowed: by rule, or as learned from URLs that rules decide."""
+    """Per page, whether its URL is allowed: by rule, or as learned from a table of labelled URLs."""
     pages = corpus_table(spark, data_dir, "pages")
-    labelled = pages.select("url", fitting_rule(url_host("url"), url_path("url"))["verdict"].alias("verdict"))
-    weights = fit_url_model(labelled.filter("verdict IS NOT NULL"))
+    weights = fit_url_model(spark.createDataFrame(labelled_urls(), "url string, verdict string"))
     return (judge_urls(pages.select("page_id", "url"), weights)
             .select("row.page_id", "host", "path", "rule", "verdict", "allow_score"))
 

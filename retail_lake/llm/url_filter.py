@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from retail_lake.llm.linear import fit_logistic, hashed_ngrams
 
-N_FEATURE_BITS = 12
+N_FEATURE_BITS = 13
 LABELLED_URLS = 2000
 
 

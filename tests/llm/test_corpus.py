@@ -6,6 +6,7 @@ All texts, pages and vectors here are made up for the tests.
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -20,9 +21,11 @@ from retail_lake.llm.main_text import fit_main_text_model, labelled_pages, main_
 from retail_lake.llm.mixing import mix, mixed_documents
 from retail_lake.llm.near_dedup import near_duplicates
 from retail_lake.llm.neighbours import nearest_neighbours
+from retail_lake.llm.queries import url_filter_query
 from retail_lake.llm.repeated_text import repeated_passages
 from retail_lake.llm.segmentation import decoded, model_bytes, sampled_segmentations
 from retail_lake.llm.url_filter import fit_url_model, judge_urls
+from retail_lake.llm.url_labels import labelled_urls
 from retail_lake.llm.warc import assemble_captures, read_warc, write_warc
 
 COLUMNS = "doc_id long, text string, lang string, source string, id string"
@@ -181,6 +184,26 @@ def test_url_rules_come_before_the_model(spark):
     assert {r.row.url[7]: r.verdict for r in judge_urls(held_out, weights).collect()} == {"g": "allow", "b": "block"}
 
 
+def test_url_model_judges_held_out_labels(spark):
+    held_out = lambda row: zlib.crc32(row[0].split("/")[2].encode()) % 5 == 0
+    labelled, kind = labelled_urls(), "url string, verdict string"
+    weights = fit_url_model(spark.createDataFrame([r for r in labelled if not held_out(r)], kind))
+    judged = judge_urls(spark.createDataFrame([r for r in labelled if held_out(r)], kind), weights, rules=()).collect()
+    for verdict in ("allow", "block"):
+        right = [r.verdict == verdict for r in judged if r.row.verdict == verdict]
+        assert len(right) > 200 and sum(right) > 0.9 * len(right)
+
+
+def test_url_query_blocks_unwanted_sites_in_any_language(spark, tmp_path):
+    wanted = [f"http://{h}.example.com/{d}/{i}" for i, h in enumerate(("village-museum", "www.riverschool", "garden-weekly")) for d in ("en", "fr", "es")]
+    unwanted = [f"http://{h}.example.com/{d}/{i}" for i, h in enumerate(("poker-palace", "www.viagra-store", "casino-nights")) for d in ("en", "fr", "es")]
+    by_rule = [f"http://{h}{i}.example.{e}" for i in range(30) for h, e in (("a", "net/en/1"), ("b", "com/de/2"), ("c", "org/fr/3"), ("d", "net/es/4"))]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(wanted + unwanted + by_rule)], "page_id long, url string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    verdicts = {r.page_id: r.verdict for r in url_filter_query(spark, str(tmp_path)).collect()}
+    assert [verdicts[i] for i in range(18)] == ["allow"] * 9 + ["block"] * 9
+
+
 def test_main_text(spark):
     model = fit_main_text_model(labelled_pages(200))
     wrong = total = 0
