@@ -74,10 +74,11 @@ def near_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segmentation_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, distinct sampled segmentations of its whole text, most likely kept first."""
+    """Per document, distinct sampled segmentations of its whole text, and whether they decode to it."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return sampled_segmentations(docs, model_bytes()).select(
-        "row.doc_id", F.transform("samples", lambda s: F.size(s["pieces"])).alias("n_pieces"), "samples")
+        "row.doc_id", F.transform("samples", lambda s: F.size(s["pieces"])).alias("n_pieces"), "samples",
+        "decoded_sha256", "round_trip")
 
 
 def neighbours_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ share their part of the lattice. Random numbers are seeded by the row's key.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -234,6 +235,8 @@ def sampled_segmentations(docs: DataFrame, model: bytes, key: str = "doc_id", te
                           k: int = N_SAMPLES, seed: int = 0) -> DataFrame:
     """``row`` (all columns as a struct) and ``samples``: up to ``k`` distinct segmentations per text.
 
+    Every sample is decoded again: ``round_trip`` tells whether all of them give the text, and
+    ``decoded_sha256`` is the digest of what the first one gives.
     Each sample has its piece ids, its log-probability and its chance of being among the samples. A
     text with fewer segmentations gives them all; a NULL or empty text has one, without pieces. Rows
     that repeat key and text get equal samples.
@@ -241,11 +244,11 @@ def sampled_segmentations(docs: DataFrame, model: bytes, key: str = "doc_id", te
     vocabulary = read_vocabulary(model)
     shape = pa.list_(pa.struct([("pieces", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("inclusion", pa.float64())]))
 
-    def encode(texts: list[str], seeds: np.ndarray) -> pa.Array:
+    def encode(texts: list[str], seeds: np.ndarray, decode: Callable[[list[int]], str]) -> list[pa.Array]:
         numbers: dict[str, int] = {}
         words = [np.array([numbers.setdefault(u, len(numbers)) for u in UNITS.findall(f" {t}" if t else "")], int) for t in texts]
         lattice = Lattice(list(numbers), vocabulary) if numbers else None
-        pieces, sizes, scores, counts = [], [], [], []
+        pieces, sizes, scores, counts, digests, equal = [], [], [], [], [], []
         filled = np.flatnonzero([len(w) > 0 for w in words])
         found = dict(zip(filled, sample_texts(lattice, [words[i] for i in filled], seeds[filled], k)))
         for i in range(len(words)):
@@ -255,14 +258,20 @@ def sampled_segmentations(docs: DataFrame, model: bytes, key: str = "doc_id", te
                 sizes.append(len(pieces[-1]))
                 scores.append((log_prob, inclusion))
             counts.append(len(samples))
+            back = [decode(ids.tolist()) for ids in pieces[-len(samples):]]
+            digests.append(hashlib.sha256(back[0].encode()).hexdigest())
+            equal.append(all(b == texts[i] for b in back))
         offsets = lambda n: pa.array(np.concatenate(([0], np.cumsum(n))), pa.int32())
         scores = np.array(scores)
         rows = pa.StructArray.from_arrays(
             [pa.ListArray.from_arrays(offsets(sizes), pa.array(np.concatenate(pieces), pa.int32())),
              pa.array(scores[:, 0]), pa.array(scores[:, 1])], fields=list(shape.value_type))
-        return pa.ListArray.from_arrays(offsets(counts), rows)
+        return [pa.ListArray.from_arrays(offsets(counts), rows), pa.array(digests, pa.string()), pa.array(equal, pa.bool_())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from sentencepiece import SentencePieceProcessor
+
+        decode = SentencePieceProcessor(model_proto=model).decode
         for batch in batches:
             texts, seeds = batch.column(1), batch.column(2)
             start = size = 0
@@ -270,14 +279,15 @@ def sampled_segmentations(docs: DataFrame, model: bytes, key: str = "doc_id", te
                 size += len(texts[i].as_py() or "")
                 if size >= BATCH_CHARS or i == batch.num_rows - 1:
                     some = slice(start, i + 1)
-                    samples = encode([t or "" for t in texts[some].to_pylist()], seeds[some].to_numpy().view(np.uint64))
-                    yield pa.RecordBatch.from_arrays([batch.column(0)[some], samples], names=["row", "samples"])
+                    found = encode([t or "" for t in texts[some].to_pylist()], seeds[some].to_numpy().view(np.uint64), decode)
+                    yield pa.RecordBatch.from_arrays([batch.column(0)[some], *found],
+                                                     names=["row", "samples", "decoded_sha256", "round_trip"])
                     start, size = i + 1, 0
 
     whole = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"),
                         F.xxhash64(F.lit(seed), F.col(key).cast("string")).alias("seed"))
     row_type = whole.schema["row"].dataType.simpleString()
-    return whole.mapInArrow(run, f"row {row_type}, samples {SAMPLES}")
+    return whole.mapInArrow(run, f"row {row_type}, samples {SAMPLES}, decoded_sha256 string, round_trip boolean")
 
 
 def decoded(pieces: Column, model: bytes) -> Column:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from retail_lake.llm import near_dedup, repeated_text
 from retail_lake.llm.exact_dedup import drop_exact_copies, with_duplicate_groups
 from retail_lake.llm.html_blocks import leaf_blocks
@@ -21,7 +22,7 @@ from retail_lake.llm.main_text import fit_main_text_model, labelled_pages, main_
 from retail_lake.llm.mixing import mix, mixed_documents
 from retail_lake.llm.near_dedup import near_duplicates
 from retail_lake.llm.neighbours import nearest_neighbours
-from retail_lake.llm.queries import url_filter_query
+from retail_lake.llm.queries import segmentation_query, url_filter_query
 from retail_lake.llm.repeated_text import repeated_passages
 from retail_lake.llm.segmentation import decoded, model_bytes, sampled_segmentations
 from retail_lake.llm.url_filter import fit_url_model, judge_urls
@@ -157,6 +158,15 @@ def test_segmentations_decode_to_the_text(docs, nothing):
     assert sampled_segmentations(nothing, model).count() == 0
 
 
+def test_segmentations_are_decoded_for_every_document(spark, docs, rows, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    texts = {r[0]: r[1] or "" for r in rows}
+    for found in (segmentation_query(spark, str(tmp_path)), corpus_pipeline.segment(spark, docs, str(tmp_path))):
+        done = found.select("doc_id", "decoded_sha256", "round_trip").collect()
+        assert len(done) == len(rows) and all(r.round_trip for r in done)
+        assert all(r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest() for r in done)
+
+
 def test_languages_are_told_apart(spark, nothing):
     rng = random.Random(1)
     letters = {"en": "thewandiso", "de": "eichnsubrk", "fr": "eauxloiqsp", "es": "oasdelrqun"}
