@@ -39,7 +39,7 @@ def neighbour_graph(x: np.ndarray, k: int) -> np.ndarray:
     for i in range(0, len(x), 512):
         scores = x[i:i + 512] @ x.T
         scores[np.arange(len(scores)), np.arange(i, i + len(scores))] = -np.inf
-        found.append(np.argpartition(-scores, k - 1, axis=1)[:, :k])
+        found.append(np.argpartition(-scores, k - 1, axis=1)[:, :k].copy())  # a view would keep all columns
     return np.concatenate(found)
 
 
@@ -137,6 +137,8 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, key: str = "vec_id", v
     valid = rows.filter(usable(vector) & F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("is_query"))
+    # Copies of a row would take the places of other neighbours among a block's best.
+    valid = stored(valid.groupBy("id", "vector").agg(F.max("is_query").alias("is_query")), "distinct-vectors")
     length = valid.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if length is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")

@@ -254,3 +254,14 @@ def test_neighbours_reach_recall(spark):
         hits += len(set(np.lexsort((np.arange(1500), -scores))[:10]) & set(found[found.query_id == i].vec_id))
     assert hits >= 0.9 * 750 and found.groupby("query_id").size().eq(10).all() and found.query_id.nunique() == 75
     assert nearest_neighbours(frame.filter("vec_id >= 2000"), F.lit(True)).count() == 0
+
+
+def test_repeated_rows_leave_room_for_other_neighbours(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(60, 8)).round(3)
+    near = int(np.argsort(-(vectors @ vectors[0]))[0]) or int(np.argsort(-(vectors @ vectors[0]))[1])
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors) for _ in range(20 if i == near else 2)]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=10)
+    scores = vectors @ vectors[0]
+    scores[0] = -np.inf
+    assert [r.vec_id for r in found.orderBy("rank").collect()] == np.argsort(-scores)[:10].tolist()
