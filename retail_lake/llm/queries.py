@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,11 @@ from retail_lake.llm.neighbours import nearest_neighbours
 from retail_lake.llm.repeated_text import repeated_passages
 from retail_lake.llm.segmentation import model_bytes, sampled_segmentations
 from retail_lake.llm.tables import corpus_table, stored
+from retail_lake.llm.token_files import find_documents, index_token_files, read_documents, write_token_files
 from retail_lake.llm.url_filter import fit_url_model, judge_urls
 from retail_lake.llm.url_labels import labelled_urls
 from retail_lake.llm.warc import assemble_captures, read_warc, write_warc
+from retail_lake.llm.whitening import whitened_components
 from retail_lake.settings import new_scratch_dir
 
 
@@ -97,3 +101,23 @@ def repeated_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what is left without the 200-byte strings that occur elsewhere."""
     found = repeated_passages(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def whitening_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding, with the figures of the fit."""
+    return whitened_components(corpus_table(spark, data_dir, "embeddings"))
+
+
+def token_files_query(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Per document, its place and its ids' checksum, as read back from token files through their index.
+
+    ``tokenizer`` is the path of a tokenizer file, by default the byte-level one in TOKENIZER_DIR.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        model = file.read()
+    docs = corpus_table(spark, data_dir, "documents")
+    path = new_scratch_dir(spark, "token-files")
+    write_token_files(docs, path, model)
+    places = find_documents(docs, stored(index_token_files(spark, path), "token-index"))
+    return read_documents(places, path).select(
+        F.col("key").alias("doc_id"), "start", F.col("n").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
