@@ -260,12 +260,9 @@ def read_documents(places: DataFrame, path: str) -> DataFrame:
     Each file is read whole by one task; of the places only those of one file meet there.
     """
     spark = places.sparkSession
-    files = spark.read.format("binaryFile").load(f"{path}/kind=ids").select(file_number(), "length", "content")
-    from pyspark.sql import Window
-
-    # One row per file.
-    before = (files.select("file", "length").withColumn("before", F.sum("length").over(
-        Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))).select("file", F.coalesce("before", F.lit(0)).alias("before")))
+    files = file_rows(spark, path, "ids", "binaryFile", {"length": "bigint", "content": "binary"})
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # there is one row per file
+    before = files.select("file", F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("before"))
     wanted = places.groupBy("file").agg(F.collect_list(F.struct("key", "start", "n")).alias("wanted")).join(before, "file")
     key_type = places.schema["key"].dataType
     schema = spark.createDataFrame([], "start bigint, n bigint, ids binary").schema
