@@ -1,9 +1,11 @@
-"""Write documents as raw token-id files, and find any document in them by its key.
+"""Write documents as files of token ids, and find any document in them by its key.
 
-A folder of token files holds, below ``kind=ids``, the ids of all documents one after the other as
-little-endian unsigned 32-bit numbers, in ascending order of their keys over the files in order of their
-names. Below ``kind=places`` each file has, for every document in the file of the same number, two
-64-bit hashes of its key, the number of ids before it in its file, and its own number of ids.
+The files below ``kind=ids`` hold the ids of all documents one after the other as little-endian unsigned
+32-bit numbers, in ascending order of the documents' keys over the files in order of their names. A
+file consists of blocks of whole documents: the block's number (32 bits, big-endian), its ids, and an end
+mark that no ids can contain, so that readers can split files and never hold more than a block. The file
+of the same number below ``kind=places`` has a line for every document: two 64-bit hashes of its key, its
+block, the number of ids before it in the block and in the file, and its own number of ids.
 
 The index deals keys to buckets. In each one a minimal perfect hash gives every key a slot of its own
 without storing keys: a key's slot is the number of set bits before its bit, in the first of several bit
@@ -27,6 +29,8 @@ from retail_lake.sinks.partitioned import path_exists
 
 SHARD_BYTES = 64 << 20
 SLICE_CHARS = 1 << 20
+BLOCK_IDS = 1 << 18
+BLOCK_END = "\x7f" * 4
 CACHED_WORDS = 1_000_000
 KEYS_PER_BUCKET = 100_000
 TABLE_RATIO = 1.5
@@ -35,6 +39,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 UNEVEN = re.compile(r"\s ")  # white space before a space may share a token with it
 WORD_START = re.compile(r"(?<=\S)(?= )")
 
+PLACE = ["file", "block", "at", "start", "n"]
 INDEX = ("bucket int, n_buckets int, sizes array<bigint>, bits binary, ranks binary, fingerprints binary, "
          "starts binary, places binary")
 
@@ -121,26 +126,31 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_text, end = word_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
-        written = place = 0
+        in_file = block = 0
         for batch in batches:
-            hashes = [batch.column(i).to_numpy() for i in (0, 1)]
-            start, payload, lengths = 0, [], []
+            hashes = [batch.column(i).to_pylist() for i in (0, 1)]
+            ids, lines, in_block = [], [], 0
             for i, value in enumerate(batch.column(2)):
-                payload += (encode_text(value.as_py()), end)
-                lengths.append(len(payload[-2]) // 4 + 1)
-                if sum(lengths) > SLICE_CHARS or i == batch.num_rows - 1:
-                    sizes = np.array(lengths, np.int64)
-                    offsets = written + np.cumsum(sizes) - sizes
-                    places = "\n".join(f"{a} {b} {o} {n}" for a, b, o, n in zip(
-                        *(h[start:i + 1].tolist() for h in hashes), offsets.tolist(), lengths))
-                    # The writer ends each value with the zero byte that every id has last.
-                    yield pa.RecordBatch.from_pydict({"kind": ["ids", "places"], "place": [place, place],
-                                                      "value": pa.array([b"".join(payload)[:-1], places.encode()], pa.binary())})
-                    written, place, start, payload, lengths = int(written + sizes.sum()), place + 1, i + 1, [], []
-
-    parts = dealt.select("h1", "h2", "text").mapInArrow(encode, "kind string, place bigint, value binary")
-    (parts.sortWithinPartitions("kind", "place").select("kind", F.col("value").cast("string").alias("value"))
-     .write.partitionBy("kind").option("lineSep", "\0").text(path))
+                ids += (encode_text(value.as_py()), end)
+                n = len(ids[-2]) // 4 + 1
+                lines.append(f"{hashes[0][i]} {hashes[1][i]} {block} {in_block} {in_file} {n}")
+                in_block, in_file = in_block + n, in_file + n
+                if in_block >= BLOCK_IDS or i == batch.num_rows - 1:
+                    values = [b"".join((block.to_bytes(4, "big"), *ids)), "\n".join(lines).encode()]
+                    yield pa.RecordBatch.from_pydict({"kind": ["ids", "places"], "block": [block, block], "value": pa.array(values, pa.binary())})
+                    ids, lines, in_block, block = [], [], 0, block + 1
+
+    parts = dealt.select("h1", "h2", "text").mapInArrow(encode, "kind string, block bigint, value binary")
+    (parts.sortWithinPartitions("kind", "block").select("kind", F.col("value").cast("string").alias("value"))
+     .write.partitionBy("kind").option("lineSep", BLOCK_END).text(path))
+
+
+def file_rows(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """``file, value``: the blocks of all files of one kind, with the number in each file's name."""
+    if not path_exists(spark, f"{path}/kind={kind}"):
+        return spark.createDataFrame([], "file bigint, value string")
+    number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("bigint")
+    return spark.read.option("lineSep", BLOCK_END).text(f"{path}/kind={kind}").select(number.alias("file"), "value")
 
 
 # -- index ---------------------------------------------------------------------
@@ -186,11 +196,13 @@ def index_token_files(spark: SparkSession, path: str, keys_per_bucket: int = KEY
 
     Keys are expected to be mostly unique: a bucket holds the places of about ``keys_per_bucket`` keys.
     """
-    parts = F.split("line", " ")
-    places = file_rows(spark, path, "places", "text", {"value": "string"}).select(
-        "file", F.explode(F.split("value", "\n")).alias("line")).select(
-        "file", *(parts[i].cast("bigint").alias(name) for i, name in enumerate(("h1", "h2", "start", "n"))))
+    numbers = F.split("line", " ")
+    places = file_rows(spark, path, "places").select("file", F.explode(F.split("value", "\n")).alias("line")).select(
+        "file", *(numbers[i].cast("bigint").alias(name) for i, name in enumerate(("h1", "h2", "block", "at", "start", "n"))))
     places = stored(places, "token-places")
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # there is one row per file
+    before = places.groupBy("file").agg(F.sum("n").alias("ids")).select("file", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("before"))
+    places = places.join(before, "file").withColumn("start", F.col("start") + F.col("before")).drop("before")
     n_buckets = places.count() // keys_per_bucket + 1
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
@@ -207,14 +219,16 @@ def index_token_files(spark: SparkSession, path: str, keys_per_bucket: int = KEY
         return pd.DataFrame({
             "bucket": [int(rows["bucket"].iloc[0])], "n_buckets": [n_buckets], "sizes": [sizes], "bits": [raw(bits, "<u8")],
             "ranks": [raw(ranks, "<u4")], "fingerprints": [raw(h2[first][by_slot], "<u4")], "starts": [raw(starts, "<u4")],
-            "places": [raw(rows[["file", "start", "n"]].to_numpy()[order], "<i8")]})
+            "places": [raw(rows[PLACE].to_numpy()[order], "<i8")]})
 
     return places.withColumn("bucket", F.pmod("h1", F.lit(n_buckets)).cast("int")).groupBy("bucket").applyInPandas(build, INDEX)
 
 
 def find_documents(keys: DataFrame, index: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``key, file, start, n``: where the documents of each key lie; keys that no document has give no row.
+    """Where the documents of each key lie; keys that no document has give no row.
 
+    ``key, file, block, at, start, n``: the document's block, the number of ids before it in the block and
+    over all files, and its own number of ids.
     A key that occurs in many rows of ``keys`` counts once. An unknown key is taken for another one
     once in four billion times.
     """
@@ -225,7 +239,7 @@ def find_documents(keys: DataFrame, index: DataFrame, key: str = "doc_id") -> Da
 
     def look_up(asked: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
         if not len(table) or not len(asked):
-            return pd.DataFrame({"key": [], "file": [], "start": [], "n": []})
+            return pd.DataFrame({c: [] for c in ("key", *PLACE)})
         row = table.iloc[0]
         read = lambda name, kind: np.frombuffer(row[name], kind)
         h1, h2 = (asked[c].to_numpy().view(np.uint64) for c in ("h1", "h2"))
@@ -234,50 +248,34 @@ def find_documents(keys: DataFrame, index: DataFrame, key: str = "doc_id") -> Da
         starts = read("starts", "<u4").astype(np.int64)
         first, counts = starts[slot[known]], np.diff(starts)[slot[known]]
         at = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        places = read("places", "<i8").reshape(-1, 3)[at]
-        return pd.DataFrame({"key": asked["key"][known].repeat(counts).reset_index(drop=True),
-                             "file": places[:, 0], "start": places[:, 1], "n": places[:, 2]})
+        places = pd.DataFrame(read("places", "<i8").reshape(-1, len(PLACE))[at], columns=PLACE)
+        return places.assign(key=asked["key"][known].repeat(counts).to_numpy())[["key", *PLACE]]
 
     return (asked.groupBy("bucket").cogroup(index.groupBy("bucket"))
-            .applyInPandas(look_up, f"key {key_type}, file bigint, start bigint, n bigint"))
-
-
-# -- reading -------------------------------------------------------------------
-
-def file_rows(spark: SparkSession, path: str, kind: str, source: str, columns: dict[str, str]) -> DataFrame:
-    """The files of one kind as Spark's ``source`` reads them, with the number in each file's name."""
-    if not path_exists(spark, f"{path}/kind={kind}"):
-        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in {"file": "bigint", **columns}.items()))
-    number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("bigint")
-    return (spark.read.format(source).option("lineSep", "\0").load(f"{path}/kind={kind}")
-            .select(number.alias("file"), *columns))
+            .applyInPandas(look_up, f"key {key_type}, " + ", ".join(f"{c} bigint" for c in PLACE)))
 
 
 def read_documents(places: DataFrame, path: str) -> DataFrame:
     """``key, start, n, ids`` for the places that ``find_documents`` gives: ``start`` counts the ids of all
-    documents before it, over all files; ``ids`` are the raw bytes of the document's ids.
+    documents before it, ``ids`` are the raw bytes of the document's own.
 
-    Each file is read whole by one task; of the places only those of one file meet there.
+    A task holds one block at a time, with the places asked for in it.
     """
     spark = places.sparkSession
-    files = file_rows(spark, path, "ids", "binaryFile", {"length": "bigint", "content": "binary"})
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # there is one row per file
-    before = files.select("file", F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("before"))
-    wanted = places.groupBy("file").agg(F.collect_list(F.struct("key", "start", "n")).alias("wanted")).join(before, "file")
-    key_type = places.schema["key"].dataType
-    schema = spark.createDataFrame([], "start bigint, n bigint, ids binary").schema
+    raw = F.col("value").cast("binary")
+    blocks = file_rows(spark, path, "ids").select(
+        "file", F.conv(F.hex(F.substring(raw, 1, 4)), 16, 10).cast("bigint").alias("block"), raw.alias("ids"))
+    wanted = places.groupBy("file", "block").agg(F.collect_list(F.struct("key", "at", "start", "n")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content, wanted, before in zip(batch.column(0), batch.column(1), batch.column(2)):
-                raw, rows = content.as_buffer(), wanted.values
-                start, n = (rows.field(name).to_numpy() for name in ("start", "n"))
-                for i in range(0, len(rows), 10_000):
-                    part = slice(i, i + 10_000)
-                    ids = [raw.slice(4 * s, 4 * k).to_pybytes() for s, k in zip(start[part].tolist(), n[part].tolist())]
-                    yield pa.RecordBatch.from_arrays(
-                        [rows.field("key")[part], pa.array(start[part] + before.as_py() // 4), rows.field("n")[part],
-                         pa.array(ids, pa.binary())], names=["key", "start", "n", "ids"])
-
-    return files.join(wanted, "file").select("content", "wanted", "before").mapInArrow(
-        cut, type(schema)([*places.select("key").schema.fields, *schema.fields]))
+            for ids, wanted in zip(batch.column(0), batch.column(1)):
+                raw, rows = ids.as_py(), wanted.values
+                places = zip(rows.field("at").to_pylist(), rows.field("n").to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [*(rows.field(c) for c in ("key", "start", "n")), pa.array([raw[4 * at + 4:4 * (at + n) + 4] for at, n in places], pa.binary())],
+                    names=["key", "start", "n", "ids"])
+
+    key_type = places.schema["key"].dataType.simpleString()
+    return (blocks.join(wanted, ["file", "block"]).select("ids", "wanted")
+            .mapInArrow(cut, f"key {key_type}, start bigint, n bigint, ids binary"))

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from retail_lake.llm.token_files import (
-    find_documents, index_token_files, perfect_hash, read_documents, slots, word_encoder, write_token_files,
+    BLOCK_END, find_documents, index_token_files, perfect_hash, read_documents, slots, word_encoder, write_token_files,
 )
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -46,6 +46,7 @@ def test_perfect_hash_gives_each_key_its_own_slot(n):
 
 
 def test_round_trip_through_files_and_index(spark, tmp_path, model):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
     rows = [(i * 3, t, "extra") for i, t in enumerate(TEXTS * 4)] + [(None, "no key", "a"), (6, "again", "b"), (6, "again", "b")]
     docs = spark.createDataFrame(rows, "doc_id int, text string, start string").repartition(3)
     path = str(tmp_path / "tokens")
@@ -60,9 +61,12 @@ def test_round_trip_through_files_and_index(spark, tmp_path, model):
     keys = [-1 if r.key is None else r.key for r in found]
     assert keys == sorted(keys)
     assert [r.start for r in found] == np.cumsum([0] + [r.n for r in found])[:-1].tolist()
-    raw = b"".join(open(f, "rb").read() for f in sorted(glob.glob(f"{path}/kind=ids/part-*")))
-    assert raw == b"".join(r.ids for r in found)
+    files = [open(f, "rb").read() for f in sorted(glob.glob(f"{path}/kind=ids/part-*"))]
+    blocks = [block for raw in files for block in raw.split(BLOCK_END.encode())[:-1]]
+    assert len(blocks) > len(files)
+    assert b"".join(block[4:] for block in blocks) == b"".join(r.ids for r in found)
 
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     unknown = spark.createDataFrame([(i,) for i in range(10_000, 10_500)], "doc_id int")
     assert find_documents(unknown, index).count() == 0
 
