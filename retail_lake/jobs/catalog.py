@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retail_lake.plans.catalog import curate_catalog, merge_scd2_parts, split_quarantine
+from retail_lake.operators.pick import first_per_key
+from retail_lake.plans.catalog import (
+    DAY_ROW_ORDER, SCD2_VALUES, catalog_day_rows, curate_catalog, landed_file_inventory, split_quarantine, version_changes,
+    versions_from_days,
+)
 from retail_lake.schemas import PRODUCTS
 from retail_lake.settings import DEFAULT_RUN_TS, new_scratch_dir
 from retail_lake.sinks.partitioned import (
-    WriteReport, append_rows, create_partitioned_table, empty_days, overwrite_partitions, table_exists,
+    WriteReport, append_rows, create_partitioned_table, empty_days, overwrite_partitions,
 )
 from retail_lake.sources.tables import read_table
 
@@ -32,6 +36,10 @@ DIMENSION = T.StructType([
     T.StructField("sale_price", T.DoubleType()), T.StructField("is_current", T.BooleanType()),
 ])
 
+# The product row of each SKU and day that the dimension was built from.
+LISTED_DAYS = T.StructType([T.StructField("sku", T.LongType()), T.StructField("dt", T.DateType())]
+                           + [f for f in DIMENSION.fields if f.name in SCD2_VALUES])
+
 
 def curate_catalog_job(feed: DataFrame, table_path: str, run_ts: _dt.datetime) -> WriteReport:
     """Curate every landed record and replace the product table's days that
@@ -91,32 +99,64 @@ def read_curated_runs(spark: SparkSession, table_path: str, state_path: str) ->
             .select(*PRODUCTS.fieldNames()))
 
 
-def merge_dimension_job(spark: SparkSession, curated: DataFrame, dimension_path: str) -> dict[str, int]:
-    """Fold curated days into the stored product dimension.
-
-    The dimension is partitioned by ``is_current``. Versions closed by this
-    merge are appended to the ``false`` partition, skipping any already there,
-    so closed versions are never rewritten and a rerun after a failure appends
-    nothing twice; then the ``true`` partition is replaced by the open
-    versions. Both are first materialised in the shared scratch folder, since
-    they are computed from the table they change.
+def merge_dimension(spark: SparkSession, curated: DataFrame, dimension_path: str) -> DataFrame:
+    """Fold product rows of any days into the stored product dimension and
+    return the versions that this removed and added.
+
+    Beside the dimension, ``<dimension_path>_days`` keeps the product row of each
+    SKU and day seen so far. A version alone does not tell on which of its days the
+    product was listed, so a late day inside it can only be worked in from those
+    rows. Every SKU with a new row is rebuilt from them; what arrives in which
+    order, or again, makes no difference.
+
+    The dimension is partitioned by ``is_current``. Closed versions are only
+    appended, unless a late day changes one. The new rows are stored last: a run
+    that stopped before is worked off anew by the next one.
     """
-    if table_exists(spark, dimension_path):
-        stored = spark.read.schema(DIMENSION).parquet(dimension_path)
-    else:
-        create_partitioned_table(spark, dimension_path, DIMENSION, ("is_current",))
-        stored = spark.createDataFrame([], DIMENSION)
-    newly_closed, current = merge_scd2_parts(stored, curated)
-    closed_stored = stored.where(~F.col("is_current")).select("sku", "valid_from")
-    newly_closed = newly_closed.join(closed_stored, ["sku", "valid_from"], "left_anti")
+    days_path = f"{dimension_path.rstrip('/')}_days"
+    create_partitioned_table(spark, dimension_path, DIMENSION, ("is_current",))
+    create_partitioned_table(spark, days_path, LISTED_DAYS, ())
+    stored, days = spark.read.schema(DIMENSION).parquet(dimension_path), spark.read.schema(LISTED_DAYS).parquet(days_path)
     staged = new_scratch_dir(spark, "dimension")
-    newly_closed.write.parquet(f"{staged}/closed")
-    current.write.parquet(f"{staged}/current")
-    closed = append_rows(spark.read.schema(DIMENSION).parquet(f"{staged}/closed"),
-                         dimension_path, DIMENSION, ("is_current",))
-    opened = overwrite_partitions(spark.read.schema(DIMENSION).parquet(f"{staged}/current"),
-                                  dimension_path, DIMENSION, ("is_current",))
-    return {"closed_appended": closed.rows, "open_versions": opened.rows}
+    catalog_day_rows(curated).select(*LISTED_DAYS.fieldNames()).subtract(days).write.parquet(f"{staged}/days")
+    news = spark.read.schema(LISTED_DAYS).parquet(f"{staged}/days")
+    touched = news.select("sku").distinct()
+    rows = first_per_key(days.join(touched, "sku", "left_semi").unionByName(news), ["sku", "dt"], DAY_ROW_ORDER)
+    changed = version_changes(stored.join(touched, "sku", "left_semi"), versions_from_days(rows))
+    changed.write.parquet(f"{staged}/changes")
+    changes = spark.read.schema(changed.schema).parquet(f"{staged}/changes")
+
+    for current in (False, True):
+        mine = changes.where(F.col("is_current") == current)
+        removed, added = mine.where("change = 'removed'"), mine.where("change = 'added'").drop("change")
+        if removed.isEmpty():
+            append_rows(added, dimension_path, DIMENSION, ("is_current",))
+            continue
+        kept = stored.where(F.col("is_current") == current).join(removed, ["sku", "valid_from"], "left_anti")
+        kept.select(*DIMENSION.fieldNames()).unionByName(added).write.parquet(f"{staged}/{current}")
+        rest = spark.read.schema(DIMENSION).parquet(f"{staged}/{current}")
+        # Written to the partition itself, so that it can also end up empty.
+        rest.drop("is_current").write.mode("overwrite").parquet(f"{dimension_path}/is_current={str(current).lower()}")
+    append_rows(news, days_path, LISTED_DAYS, ())
+    return changes
+
+
+def merge_dimension_job(spark: SparkSession, curated: DataFrame, dimension_path: str) -> dict[str, int]:
+    """``merge_dimension`` with a report of how many versions it closed and how
+    many are open now."""
+    closed = merge_dimension(spark, curated, dimension_path).where("change = 'added' and not is_current").count()
+    stored = spark.read.schema(DIMENSION).parquet(dimension_path)
+    return {"closed_appended": closed, "open_versions": stored.where("is_current").count()}
+
+
+def late_catalog_corrections_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the late product files change in a dimension that was built from all
+    other files."""
+    feed = read_table(spark, data_dir, "product_feed")
+    late = landed_file_inventory(feed).where("late").select("source_path")
+    dimension = f"{new_scratch_dir(spark, 'late-files')}/dimension"
+    merge_dimension(spark, curate_catalog(feed.join(late, "source_path", "left_anti")), dimension)
+    return merge_dimension(spark, curate_catalog(feed.join(late, "source_path", "left_semi")), dimension)
 
 
 def curate_new_files_query(spark: SparkSession, data_dir: str) -> DataFrame:

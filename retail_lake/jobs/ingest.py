@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retail_lake.plans.ingest import MAX_PAGES, ingest_run_summary, land_product_feed
+from retail_lake.plans.ingest import MAX_PAGES, RUN_KEY, ingest_run_summary, land_product_feed
 from retail_lake.schemas import LANDED_PRODUCTS
-from retail_lake.sinks.partitioned import WriteReport, overwrite_partitions, path_exists
+from retail_lake.settings import new_scratch_dir
+from retail_lake.sinks.partitioned import (
+    WriteReport, create_partitioned_table, overwrite_partitions, path_exists,
+)
 
 
 # Record columns stored in the files; dt and feed_id come from the folders.
@@ -59,10 +62,21 @@ class LandingReport:
     runs: int
 
 
+def store_summaries(summary: DataFrame, runs_path: str) -> None:
+    """Replace the stored summaries of the same runs; other runs of those days stay."""
+    spark = summary.sparkSession
+    create_partitioned_table(spark, runs_path, summary.schema, ("run_date",))
+    stored = spark.read.schema(summary.schema).parquet(runs_path).join(summary.select("run_date").distinct(), "run_date", "left_semi")
+    staged = new_scratch_dir(spark, "run-summaries")
+    stored.join(summary, RUN_KEY, "left_anti").unionByName(summary).write.parquet(staged)
+    overwrite_partitions(spark.read.schema(summary.schema).parquet(staged), runs_path, summary.schema, ("run_date",))
+
+
 def land_pages_job(spark: SparkSession, pages: DataFrame, landing_path: str, runs_path: str,
                    max_pages: int = MAX_PAGES) -> LandingReport:
-    """Land the kept pages of each day's latest attempt and append each run's
-    summary (pages kept, products, stop reason) to ``runs_path``.
+    """Land the kept pages of each day's latest attempt and store each run's
+    summary (pages kept, products, stop reason) in ``runs_path``, in place of an
+    earlier one of the same run.
 
     A run that keeps no page lands nothing and still succeeds; its stop
     reason is recorded, and if it is the latest attempt of its day, records an
@@ -70,7 +84,7 @@ def land_pages_job(spark: SparkSession, pages: DataFrame, landing_path: str, run
     """
     summary = ingest_run_summary(pages, max_pages).withColumn("recorded_at", F.current_timestamp())
     runs = summary.count()
-    summary.write.mode("append").partitionBy("run_date").parquet(runs_path)
+    store_summaries(summary, runs_path)
     records = land_product_feed(pages, max_pages)
     cleared = [p for p in empty_landed_days(pages, records)
                if path_exists(spark, f"{landing_path}/dt={p[0].isoformat()}/feed_id={p[1]}")]

@@ -19,8 +19,10 @@ def reference_sql(name: str) -> str:
     """
     base = resources.files(__package__)
     text = base.joinpath(f"{name}.sql").read_text()
-    return re.sub(
-        r"\{\{(\w+)\}\}",
-        lambda m: base.joinpath("fragments", f"{m.group(1)}.sql").read_text().strip(),
-        text,
-    )
+    while "{{" in text:  # a fragment may use others
+        text = re.sub(
+            r"\{\{(\w+)\}\}",
+            lambda m: base.joinpath("fragments", f"{m.group(1)}.sql").read_text().strip(),
+            text,
+        )
+    return text

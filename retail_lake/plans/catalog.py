@@ -129,33 +129,14 @@ def versions_from_days(day: DataFrame) -> DataFrame:
     )
 
 
-def merge_scd2_parts(stored: DataFrame, curated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fold newly curated days into a stored dimension.
-
-    Returns (versions closed by this merge, all open versions). For each SKU
-    only days after the start of its open version are considered, so a day
-    already folded in changes nothing when it is rerun. New SKUs get their
-    whole history. Stored closed versions are never touched.
-    """
-    day = catalog_day_rows(curated).select("sku", "dt", *SCD2_VALUES)
-    current = stored.where(F.col("is_current"))
-    last_start = current.select("sku", F.col("valid_from").alias("_from"))
-    newer = (day.join(last_start, "sku", "left")
-             .where(F.col("_from").isNull() | (F.col("dt") > F.col("_from")))
-             .drop("_from"))
-    touched = newer.select("sku").distinct()
-    reopened = current.join(touched, "sku", "left_semi").select(
-        "sku", F.col("valid_from").alias("dt"), *SCD2_VALUES)
-    rebuilt = versions_from_days(reopened.unionByName(newer))
-    untouched = current.join(touched, "sku", "left_anti")
-    return (rebuilt.where(~F.col("is_current")),
-            untouched.unionByName(rebuilt.where(F.col("is_current"))))
-
-
-def merge_scd2(stored: DataFrame, curated: DataFrame) -> DataFrame:
-    """The whole dimension after folding in newly curated days."""
-    newly_closed, current = merge_scd2_parts(stored, curated)
-    return stored.where(~F.col("is_current")).unionByName(newly_closed).unionByName(current)
+def version_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The versions found in only one of two dimensions: ``change`` is 'removed'
+    for those of ``before`` and 'added' for those of ``after``. Versions are the
+    same if all their columns are, NULL equal to NULL."""
+    columns = ["sku", "valid_from", "valid_to", *SCD2_VALUES, "is_current"]
+    sides = before.select(*columns, F.lit(-1).alias("_side")).unionByName(after.select(*columns, F.lit(1).alias("_side")))
+    return sides.groupBy(*columns).agg(F.sum("_side").alias("_side")).where(F.col("_side") != 0).select(
+        F.when(F.col("_side") > 0, "added").otherwise("removed").alias("change"), *columns)
 
 
 def catalog_daily_diff(curated: DataFrame) -> DataFrame:

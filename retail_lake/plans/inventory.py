@@ -1,13 +1,13 @@
 """Store stock: reduce restated snapshots to one current row per day, product and
-store, and derive low-stock lists, daily stock health, history gaps and days of
-cover."""
+store, and derive low-stock lists, daily stock health, history gaps, days of
+cover, unexplained stock changes and the moments at which products sold out."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retail_lake.functions.ordering import desc
+from retail_lake.functions.ordering import asc, desc
 from retail_lake.functions.prices import available, stock_out_flag
 from retail_lake.operators.islands import missing_days
 from retail_lake.operators.pick import first_per_key
@@ -98,6 +98,57 @@ def days_of_cover(stock: DataFrame, sales: DataFrame, window_days: int = 7) -> D
     )
 
 
+def _first_deliveries(sales: DataFrame) -> DataFrame:
+    """Sale lines of a known SKU and store, each message once."""
+    return first_per_key(sales, ["transaction_id"], [asc("ingested_at")]).where(
+        F.col("sku").isNotNull() & F.col("store_id").isNotNull())
+
+
+def stock_reconciliation(stock: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each stock snapshot against the one before it and the sales in between.
+
+    ``opening - units_sold + received - missing = closing``: what sales do not
+    explain was received or is missing. Snapshots may be any number of days
+    apart: running totals of the daily units are carried to each snapshot, and
+    the difference of two totals is what was sold between them. The window holds
+    a product and store's days, not its sale lines.
+    """
+    pair = ["sku", "store_id"]
+    taken = reduce_inventory(stock).where(F.col("sku").isNotNull() & F.col("stock_on_hand").isNotNull())
+    daily = _first_deliveries(sales).groupBy(*pair, "dt").agg(F.sum("quantity").alias("_units"))
+    days = taken.select(*pair, "dt", F.col("stock_on_hand").alias("closing")).unionByName(daily, allowMissingColumns=True)
+    upto = Window.partitionBy(*pair).orderBy("dt").rangeBetween(Window.unboundedPreceding, 0)
+    totals = days.withColumn("_sold", F.coalesce(F.sum("_units").over(upto), F.lit(0))).where(F.col("closing").isNotNull())
+    before = Window.partitionBy(*pair).orderBy("dt")
+    pairs = totals.select(
+        *pair, "dt", F.lag("dt").over(before).alias("prev_dt"), F.lag("closing").over(before).alias("opening"), "closing",
+        (F.col("_sold") - F.lag("_sold").over(before)).cast("long").alias("units_sold")).where(F.col("prev_dt").isNotNull())
+    unexplained = F.col("closing").cast("long") - F.col("opening") + F.col("units_sold")
+    return pairs.select(
+        "*", F.greatest(unexplained, F.lit(0)).cast("long").alias("received"),
+        F.greatest(-unexplained, F.lit(0)).cast("long").alias("missing"))
+
+
+def sell_out_times(stock: DataFrame, sales: DataFrame) -> DataFrame:
+    """The moment at which a store sold the last unit it had of a product when
+    the day began, and the units sold after it.
+
+    The stock at the start of a day is the snapshot of the day before. Sales at
+    the same moment count together, so they are summed before the window.
+    """
+    opening = reduce_inventory(stock).where(F.col("sku").isNotNull() & (F.col("stock_on_hand") > 0)).select(
+        F.date_add("dt", 1).alias("dt"), "sku", "store_id", F.col("stock_on_hand").alias("opening_stock"))
+    moments = (_first_deliveries(sales).where(F.col("ts").isNotNull())
+               .groupBy(*GOLD_KEY, "ts").agg(F.sum("quantity").alias("_units")))
+    upto = Window.partitionBy(*GOLD_KEY).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    sold = moments.withColumn("_sold", F.sum("_units").over(upto)).join(opening, GOLD_KEY)
+    out = F.col("_sold") >= F.col("opening_stock")
+    return sold.groupBy(*GOLD_KEY, "opening_stock").agg(
+        F.min(F.when(out, F.col("ts"))).alias("sold_out_at"),
+        (F.sum("_units") - F.min_by("_sold", F.when(out, F.col("ts")))).cast("long").alias("units_after"),
+    ).where(F.col("sold_out_at").isNotNull())
+
+
 # -- entry points over a data folder ------------------------------------------------
 
 def latest_inventory_snapshot_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +172,13 @@ def inventory_gaps_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def days_of_cover_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return days_of_cover(read_table(spark, data_dir, "store_stock"),
                          read_table(spark, data_dir, "store_transactions"))
+
+
+def stock_reconciliation_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock_reconciliation(read_table(spark, data_dir, "store_stock"),
+                                read_table(spark, data_dir, "store_transactions"))
+
+
+def sell_out_times_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sell_out_times(read_table(spark, data_dir, "store_stock"),
+                          read_table(spark, data_dir, "store_transactions"))

@@ -61,6 +61,9 @@ SALES = _schema(
     ("dt", _DT),
 )
 
+# Ordering terms per product, one row per revision.
+SUPPLY_TERMS = _schema(("sku", _L), ("pack_size", _I), ("lead_days", _I), ("updated_at", _TS))
+
 # Daily KPI mart per product and store (gold), partitioned by dt.
 GOLD_KPIS = _schema(
     ("dt", _DT), ("sku", _L), ("product_name", _S), ("category", _S),
@@ -98,6 +101,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "store_transactions": SALES,
     "kpi_stage": KPI_STAGE,
     "kpi_facts": SERVING_KPIS,
+    "supply_terms": SUPPLY_TERMS,
 }
 
 _INT_RANGE = {

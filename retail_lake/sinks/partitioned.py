@@ -91,6 +91,7 @@ def append_rows(df: DataFrame, path: str, schema: T.StructType,
     """Append conformed rows to a partitioned table."""
     spark = df.sparkSession
     create_partitioned_table(spark, path, schema, partition_by)
-    rows, obs = _counted(conform(df, schema).hint("rebalance", *partition_by), "append_rows")
+    rows = conform(df, schema)
+    rows, obs = _counted(rows.hint("rebalance", *partition_by) if partition_by else rows, "append_rows")
     rows.write.mode("append").partitionBy(*partition_by).parquet(path)
     return WriteReport(path, int(obs.get.get("rows", 0)))

@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ["feed_pages", "product_feed", "store_stock", "store_transactions", "kpi_stage", "kpi_facts"]
+TABLES = ["feed_pages", "product_feed", "store_stock", "store_transactions", "kpi_stage", "kpi_facts", "supply_terms"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -112,11 +112,11 @@ def test_forecast_covers_pairs_without_stock_or_recent_history(spark):
     rows = {(r.sku, r.dt): r for r in demand_forecast(sales, stock).collect()}
     assert {sku for sku, _ in rows} == {1, 2, 4} and len(rows) == 21
     never_stocked = rows[1, day + dt.timedelta(days=1)]
-    assert never_stocked.available_now is None and never_stocked.forecast_units == 0.5 * 0 + 0.5 * 14 / 14
+    assert never_stocked.available is None and never_stocked.forecast_units == 0.5 * 0 + 0.5 * 14 / 14
     assert rows[1, day + dt.timedelta(days=7)].forecast_units == 0.5 * 14 / 4 + 0.5 * 14 / 14
     assert never_stocked.week_units == 0.5 * 14 / 4 + 7 * 0.5
     assert rows[2, day + dt.timedelta(days=1)].week_units == 0 and rows[2, day + dt.timedelta(days=1)].reorder_units == 0
-    assert rows[4, day + dt.timedelta(days=1)].available_now == 4
+    assert rows[4, day + dt.timedelta(days=1)].available == 4
 
 
 def test_forecast_beats_seasonal_naive_on_held_out_week(spark, sf_mid):
