@@ -33,6 +33,7 @@ BLOCK_IDS = 1 << 18
 BLOCK_END = "\x7f" * 4
 CACHED_WORDS = 1_000_000
 KEYS_PER_BUCKET = 100_000
+BROADCAST_PLACES = 1_000_000
 TABLE_RATIO = 1.5
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -112,12 +113,13 @@ def key_hashes(key: Column) -> list[Column]:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, key: str = "doc_id",
-                      text: str = "text", shard_bytes: int = SHARD_BYTES) -> None:
+                      text: str = "text", shard_bytes: int = SHARD_BYTES, compression: str = "lz4") -> None:
     """Encode every whole text, end it with ``end_id``, and write all ids below ``path`` in ascending key order.
 
     ``tokenizer`` is the content of a tokenizer file; ids must stay below 2**24. A NULL text is empty,
     a NULL key comes first, rows that share a key are all written, in an order fixed by their texts. A
-    file holds the documents of about ``shard_bytes`` of text. An empty table gives an empty folder.
+    file holds the documents of about ``shard_bytes`` of text; ``compression`` may be any that Spark's text
+    files have, or "none". An empty table gives an empty folder.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     rows = docs.select(F.col(key).alias("key"), *key_hashes(F.col(key)), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -142,7 +144,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     parts = dealt.select("h1", "h2", "text").mapInArrow(encode, "kind string, block bigint, value binary")
     (parts.sortWithinPartitions("kind", "block").select("kind", F.col("value").cast("string").alias("value"))
-     .write.partitionBy("kind").option("lineSep", BLOCK_END).text(path))
+     .write.partitionBy("kind").option("lineSep", BLOCK_END).option("compression", compression).text(path))
 
 
 def file_rows(spark: SparkSession, path: str, kind: str) -> DataFrame:
@@ -259,13 +261,17 @@ def read_documents(places: DataFrame, path: str) -> DataFrame:
     """``key, start, n, ids`` for the places that ``find_documents`` gives: ``start`` counts the ids of all
     documents before it, ``ids`` are the raw bytes of the document's own.
 
-    A task holds one block at a time, with the places asked for in it.
+    A task holds one block at a time, with the places asked for in it. Up to a million places go to all
+    executors, so that the files are read without a shuffle; more of them are joined by file and block.
     """
     spark = places.sparkSession
+    places = stored(places, "token-places-found")
     raw = F.col("value").cast("binary")
     blocks = file_rows(spark, path, "ids").select(
         "file", F.conv(F.hex(F.substring(raw, 1, 4)), 16, 10).cast("bigint").alias("block"), raw.alias("ids"))
     wanted = places.groupBy("file", "block").agg(F.collect_list(F.struct("key", "at", "start", "n")).alias("wanted"))
+    if places.count() <= BROADCAST_PLACES:  # 40 bytes each
+        wanted = F.broadcast(wanted)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

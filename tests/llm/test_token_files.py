@@ -45,12 +45,12 @@ def test_perfect_hash_gives_each_key_its_own_slot(n):
     assert sorted(slots(h1, h2, *table)) == list(range(n))
 
 
-def test_round_trip_through_files_and_index(spark, tmp_path, model):
+def test_round_trip_through_files_and_index(spark, tmp_path, model, monkeypatch):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
     rows = [(i * 3, t, "extra") for i, t in enumerate(TEXTS * 4)] + [(None, "no key", "a"), (6, "again", "b"), (6, "again", "b")]
     docs = spark.createDataFrame(rows, "doc_id int, text string, start string").repartition(3)
     path = str(tmp_path / "tokens")
-    write_token_files(docs, path, model, end_id=50256, shard_bytes=300)
+    write_token_files(docs, path, model, end_id=50256, shard_bytes=300, compression="none")
     assert len(glob.glob(f"{path}/kind=ids/part-*")) > 2
     index = index_token_files(spark, path, keys_per_bucket=10).cache()
     assert index.count() > 2
@@ -67,6 +67,9 @@ def test_round_trip_through_files_and_index(spark, tmp_path, model):
     assert b"".join(block[4:] for block in blocks) == b"".join(r.ids for r in found)
 
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    monkeypatch.setattr("retail_lake.llm.token_files.BROADCAST_PLACES", 0)
+    assert sorted(map(repr, read_documents(find_documents(docs, index), path).collect())) == sorted(map(repr, found))
+
     unknown = spark.createDataFrame([(i,) for i in range(10_000, 10_500)], "doc_id int")
     assert find_documents(unknown, index).count() == 0
 
