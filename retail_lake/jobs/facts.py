@@ -52,7 +52,7 @@ def load_sales_facts_job(spark: SparkSession, sales: DataFrame, versions: DataFr
     merged = spark.read.schema(STORED_FACTS).parquet(f"{staged}/merged")
 
     def contents(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("dt").agg(F.struct(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).alias(name))
+        return rows.groupBy("dt").agg(F.struct(F.count("*"), F.sum(F.xxhash64(*STORED_FACTS.fieldNames()).cast("decimal(38,0)"))).alias(name))
 
     changed = (contents(merged, "new").join(contents(stored, "old"), "dt", "left")
                .where(~F.col("new").eqNullSafe(F.col("old"))).select("dt"))
