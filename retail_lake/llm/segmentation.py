@@ -14,7 +14,7 @@ import hashlib
 import heapq
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,10 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 N_SAMPLES = 2
-BATCH_CHARS = 2_500_000
+BATCH_CHARS = 500_000
 UNITS = re.compile(r" *[^ \n]+|\n| +")
 ODD = np.uint64(0x9E3779B97F4A7C15)
 EVEN_OUT = np.uint64(pow(int(ODD), -1, 1 << 64))
+SEEN_SHIFT = np.uint64(64 - 18)
 MODEL_FILE = "piece_bpe_32k.model"
 
 SAMPLES = "array<struct<pieces:array<int>,log_prob:double,inclusion:double>>"
@@ -45,13 +46,31 @@ def code_points(text: str) -> np.ndarray:
 
 
 class Vocabulary(NamedTuple):
-    """Per piece length the sorted hashes of the pieces with their ids and log-probabilities."""
+    """Per piece length the sorted hashes of the pieces with their ids and log-probabilities, and which
+    first bits any of the hashes has; and each piece's text in UTF-8."""
 
-    tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    tables: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+    spelling: list[bytes]
     first_byte: int
     byte_log_prob: float
 
 
+def piece_tables(pieces: dict[str, tuple[int, float]]) -> list[tuple[np.ndarray, ...]]:
+    """The tables of a vocabulary, from each piece's id and log-probability."""
+    by_length: dict[int, list[tuple[int, int, float]]] = {}
+    for piece, (i, log_prob) in pieces.items():
+        codes = code_points(piece)
+        by_length.setdefault(len(codes), []).append((int(substring_hashes(codes)[0][-1]), i, log_prob))
+    tables = []
+    for length in range(1, max(by_length) + 1):
+        found, ids, log_prob = zip(*sorted(by_length.get(length, [(0, 0, 0.0)])))
+        hashes = np.array(found, np.uint64)
+        seen = np.zeros(1 << 18, bool)
+        seen[hashes >> SEEN_SHIFT] = True
+        tables.append((hashes, np.array(ids), np.array(log_prob), seen))
+    return tables
+
+
 def read_vocabulary(model: bytes) -> Vocabulary:
     """A merge-based model ranks its pieces; their probabilities are taken from Zipf's law."""
     from sentencepiece import SentencePieceProcessor
@@ -60,56 +79,80 @@ def read_vocabulary(model: bytes) -> Vocabulary:
     n = processor.get_piece_size()
     log_prob = -np.log(np.arange(n) + 10.0)
     log_prob -= np.log(np.exp(log_prob).sum())
-    by_length: dict[int, list[tuple[int, int]]] = {}
-    for i in range(n):
-        if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i) or processor.is_unused(i)):
-            codes = code_points(processor.id_to_piece(i).replace("▁", " "))
-            sums, back = substring_hashes(codes)
-            by_length.setdefault(len(codes), []).append((int(sums[-1]), i))
-    tables = []
-    for length in range(1, max(by_length) + 1):
-        pairs = sorted(by_length.get(length, [(0, 0)]))
-        ids = np.array([i for _, i in pairs])
-        tables.append((np.array([h for h, _ in pairs], np.uint64), ids, log_prob[ids]))
-    return Vocabulary(tables, next(i for i in range(n) if processor.is_byte(i)), float(log_prob[-1] - np.log(256)))
+    ordinary = [i for i in range(n) if not (processor.is_control(i) or processor.is_unknown(i)
+                                            or processor.is_byte(i) or processor.is_unused(i))]
+    tables = piece_tables({processor.id_to_piece(i).replace("▁", " "): (i, log_prob[i]) for i in ordinary})
+    spelling = [bytes([int(processor.id_to_piece(i)[3:-1], 16)]) if processor.is_byte(i)
+                else processor.id_to_piece(i).replace("▁", " ").encode() for i in range(n)]
+    return Vocabulary(tables, spelling, next(i for i in range(n) if processor.is_byte(i)), float(log_prob[-1] - np.log(256)))
 
 
 class Lattice:
-    """The lattices of a list of distinct words, with a node before each character and one at the end."""
+    """The lattices of a list of distinct words, with a node before each character and one at the end.
+
+    Edges are ordered by their node, so that those of a node lie between ``first`` of it and of the next.
+    ``share`` is an edge's probability at its node, ``others`` that of the node's other edges.
+    """
 
     def __init__(self, units: list[str], vocabulary: Vocabulary):
         sizes = np.array([len(u) for u in units])
-        self.first = np.concatenate(([0], np.cumsum(sizes + 1)))[:-1]
-        text = code_points("\0".join(units) + "\0")
-        left = np.repeat(self.first + sizes, sizes + 1) - np.arange(len(text))
+        self.start = np.concatenate(([0], np.cumsum(sizes + 1)))[:-1]
+        self.text = text = code_points("\0".join(units) + "\0")
+        self.left = left = np.repeat(self.start + sizes, sizes + 1) - np.arange(len(text))
         sums, back = substring_hashes(text)
-        widest = len(vocabulary.tables)
-        score = np.full((len(text), widest), -np.inf, np.float32)
-        self.ids = np.full((len(text), widest), -1, np.int32)
+        scale = back * ODD
         at = np.arange(len(text))
-        for i, (hashes, ids, log_prob) in enumerate(vocabulary.tables):
+        degree = np.zeros(len(text), np.int64)  # also the place of a node's next edge among its edges
+        edges = []
+
+        def add(node: np.ndarray, length: int, ids: np.ndarray | int, log_prob: np.ndarray | float) -> None:
+            edges.append((node, degree[node], length, ids, log_prob))
+            degree[node] += 1
+
+        for i, (hashes, ids, log_prob, seen) in enumerate(vocabulary.tables):
             at = at[left[at] > i]
-            found = (sums[at + i + 1] - sums[at]) * back[at] * ODD
+            found = (sums[at + i + 1] - sums[at]) * scale[at]
+            maybe = np.flatnonzero(seen[found >> SEEN_SHIFT])  # few substrings are pieces
+            found = found[maybe]
             place = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
             hit = hashes[place] == found
-            score[at[hit], i], self.ids[at[hit], i] = log_prob[place[hit]], ids[place[hit]]
-        unknown = (left > 0) & (self.ids[:, 0] < 0)  # spelled in bytes
-        score[unknown, 0] = vocabulary.byte_log_prob
-        self.left, self.text = left, text
-        rest = np.zeros(len(text), np.float32)
-        order = np.argsort(left, kind="stable")
-        bounds = np.searchsorted(left[order], np.arange(1, left.max(initial=0) + 2))
-        self.share = score  # turned into the probability of each edge at its node, from the words' ends on
-        for distance in range(1, len(bounds)):
-            at = order[bounds[distance - 1]:bounds[distance]]
-            reach = min(distance, widest)
-            ahead = score[at, :reach] + rest[at[:, None] + np.arange(1, reach + 1)]
-            most = ahead.max(axis=1)
-            chance = np.exp(ahead - most[:, None])
-            total = chance.sum(axis=1)
-            rest[at] = most + np.log(total)
-            score[at, :reach] = chance / total[:, None]
-        score[score < 0] = 0
+            place = place[hit]
+            add(at[maybe[hit]], i + 1, ids[place], log_prob[place])
+            if i == 0:
+                add(np.flatnonzero((left > 0) & (degree == 0)), 1, -1, vocabulary.byte_log_prob)  # spelled in bytes
+        self.first = np.concatenate(([0], np.cumsum(degree)))
+        node = np.repeat(np.arange(len(text)), degree)
+        self.length, self.ids, log_prob = np.empty(len(node), np.int64), np.empty(len(node), np.int64), np.empty(len(node))
+        for start, place, length, ids, weight in edges:
+            at = self.first[start] + place
+            self.length[at], self.ids[at], log_prob[at] = length, ids, weight
+        self.share, self.others = np.empty(len(node)), np.empty(len(node))
+        self.weigh(node, log_prob)
+        total = np.cumsum(self.share)
+        self.upto = total - (total - self.share)[self.first[node]]
+
+    def weigh(self, node: np.ndarray, log_prob: np.ndarray) -> None:
+        """Turn log-probabilities of pieces into those of edges, from the words' ends on."""
+        rest = np.zeros(len(self.text))
+        distance = self.left[node]
+        # Small numbers are sorted digit by digit.
+        order = np.argsort(distance.astype(np.uint16) if distance.max(initial=0) < 1 << 16 else distance, kind="stable")
+        bounds = np.searchsorted(distance[order], np.arange(1, distance.max(initial=0) + 2))
+        for low, high in zip(bounds[:-1], bounds[1:]):
+            at = order[low:high]
+            mine = node[at]
+            new = np.concatenate(([True], mine[1:] != mine[:-1]))
+            starts, group = np.flatnonzero(new), np.cumsum(new) - 1
+            ahead = log_prob[at] + rest[mine + self.length[at]]
+            most = np.maximum.reduceat(ahead, starts)
+            chance = np.exp(ahead - most[group])
+            total = np.add.reduceat(chance, starts)
+            rest[mine[starts]] = most + np.log(total)
+            # Beside the likeliest edge, the others are added up alone: a difference would lose small ones.
+            best = chance == 1
+            few = np.add.reduceat(np.where(best, 0, chance), starts) + np.add.reduceat(best.astype(float), starts) - 1
+            self.share[at] = chance / total[group]
+            self.others[at] = np.where(best, few[group], total[group] - chance) / total[group]
 
     def walk(self, nodes: np.ndarray, places: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         """Follow random edges from ``nodes`` to the ends of their words, one word after the other.
@@ -119,17 +162,16 @@ class Lattice:
         """
         steps, words = [], np.arange(len(nodes))
         while len(nodes):
-            going = self.left[nodes] > 0
+            going = np.flatnonzero(self.left[nodes] > 0)
             nodes, words, places, seeds = nodes[going], words[going], places[going], seeds[going]
-            share = self.share[nodes]
-            upto = np.cumsum(share, axis=1)
-            edges = (upto <= (uniform(seeds, places + (len(steps) << 40)) * upto[:, -1])[:, None]).sum(axis=1)
-            rows = np.arange(len(nodes))
-            edges = np.where(share[rows, np.minimum(edges, share.shape[1] - 1)] > 0, edges, share.argmax(axis=1))
-            chosen = share[rows, edges]
-            share[rows, edges] = 0
-            steps.append(np.stack([words, nodes, edges, chosen, share.sum(axis=1)], axis=1))
-            nodes = nodes + edges + 1
+            draws = uniform(seeds, places + (len(steps) << 40))
+            edges, last = self.first[nodes], self.first[nodes + 1] - 1
+            higher = np.flatnonzero((draws > self.upto[edges]) & (edges < last))
+            while len(higher):
+                edges[higher] += 1
+                higher = higher[(draws[higher] > self.upto[edges[higher]]) & (edges[higher] < last[higher])]
+            steps.append(np.stack([words, nodes, edges, self.share[edges], self.others[edges]], axis=1))
+            nodes = nodes + self.length[edges]
         path = np.concatenate(steps or [np.zeros((0, 5))])
         return path[np.argsort(path[:, 0], kind="stable")]
 
@@ -174,14 +216,14 @@ class Search:
         self.value = -key
         path = self.found[of][0]
         word, node = path[self.since, :2].astype(int)
-        chances = lattice.share[node].astype(float)
-        chances[self.used] = 0
+        first, end = lattice.first[node:node + 2]
+        chances = lattice.share[first:end].copy()
+        chances[np.array(self.used) - first] = 0
         draw = uniform(self.seed, np.array([len(self.found) << 58]))[0] * chances.sum()
         edge = int(min(np.searchsorted(np.cumsum(chances), draw, side="right"), np.flatnonzero(chances)[-1]))
-        turn = [word, node, edge, chances[edge], chances.sum() - chances[edge] if np.count_nonzero(chances) > 1 else 0]
-        turn[3] = lattice.share[node, edge]
-        self.head = np.concatenate((path[:self.since], [turn]))
-        return np.append(node + edge + 1, starts[word + 1:]), np.arange(word, len(starts))
+        chosen, chances[edge] = chances[edge], 0
+        self.head = np.concatenate((path[:self.since], [[word, node, first + edge, chosen, chances.sum()]]))
+        return np.append(node + lattice.length[first + edge], starts[word + 1:]), np.arange(word, len(starts))
 
 
 def sample_texts(lattice: Lattice, texts: list[np.ndarray], seeds: np.ndarray, k: int) -> list[list[tuple]]:
@@ -189,7 +231,7 @@ def sample_texts(lattice: Lattice, texts: list[np.ndarray], seeds: np.ndarray, k
 
     The texts advance together, so that each step of the walk is one operation for all of them.
     """
-    starts = [lattice.first[words] for words in texts]
+    starts = [lattice.start[words] for words in texts]
     searches = [Search(seeds[i:i + 1], k) for i in range(len(texts))]
     going = [(i, s, np.arange(len(s))) for i, s in enumerate(starts)]
     for turn in range(k):
@@ -213,7 +255,7 @@ def sample_texts(lattice: Lattice, texts: list[np.ndarray], seeds: np.ndarray, k
 
 
 def piece_ids(lattice: Lattice, node: np.ndarray, edge: np.ndarray, first_byte: int) -> np.ndarray:
-    ids = lattice.ids[node, edge]
+    ids = lattice.ids[edge]
     missing = np.flatnonzero(ids < 0)
     if not len(missing):
         return ids
@@ -244,7 +286,7 @@ def sampled_segmentations(docs: DataFrame, model: bytes, key: str = "doc_id", te
     vocabulary = read_vocabulary(model)
     shape = pa.list_(pa.struct([("pieces", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("inclusion", pa.float64())]))
 
-    def encode(texts: list[str], seeds: np.ndarray, decode: Callable[[list[int]], str]) -> list[pa.Array]:
+    def encode(texts: list[str], seeds: np.ndarray) -> list[pa.Array]:
         numbers: dict[str, int] = {}
         words = [np.array([numbers.setdefault(u, len(numbers)) for u in UNITS.findall(f" {t}" if t else "")], int) for t in texts]
         lattice = Lattice(list(numbers), vocabulary) if numbers else None
@@ -258,9 +300,11 @@ def sampled_segmentations(docs: DataFrame, model: bytes, key: str = "doc_id", te
                 sizes.append(len(pieces[-1]))
                 scores.append((log_prob, inclusion))
             counts.append(len(samples))
-            back = [decode(ids.tolist()) for ids in pieces[-len(samples):]]
-            digests.append(hashlib.sha256(back[0].encode()).hexdigest())
-            equal.append(all(b == texts[i] for b in back))
+            # The text begins with a space that no one wrote.
+            back = [b"".join(map(vocabulary.spelling.__getitem__, ids.tolist()))[1:] for ids in pieces[-len(samples):]]
+            digests.append(hashlib.sha256(back[0]).hexdigest())
+            raw = texts[i].encode()
+            equal.append(all(b == raw for b in back))
         offsets = lambda n: pa.array(np.concatenate(([0], np.cumsum(n))), pa.int32())
         scores = np.array(scores)
         rows = pa.StructArray.from_arrays(
@@ -269,9 +313,6 @@ def sampled_segmentations(docs: DataFrame, model: bytes, key: str = "doc_id", te
         return [pa.ListArray.from_arrays(offsets(counts), rows), pa.array(digests, pa.string()), pa.array(equal, pa.bool_())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from sentencepiece import SentencePieceProcessor
-
-        decode = SentencePieceProcessor(model_proto=model).decode
         for batch in batches:
             texts, seeds = batch.column(1), batch.column(2)
             start = size = 0
@@ -279,7 +320,7 @@ def sampled_segmentations(docs: DataFrame, model: bytes, key: str = "doc_id", te
                 size += len(texts[i].as_py() or "")
                 if size >= BATCH_CHARS or i == batch.num_rows - 1:
                     some = slice(start, i + 1)
-                    found = encode([t or "" for t in texts[some].to_pylist()], seeds[some].to_numpy().view(np.uint64), decode)
+                    found = encode([t or "" for t in texts[some].to_pylist()], seeds[some].to_numpy().view(np.uint64))
                     yield pa.RecordBatch.from_arrays([batch.column(0)[some], *found],
                                                      names=["row", "samples", "decoded_sha256", "round_trip"])
                     start, size = i + 1, 0
