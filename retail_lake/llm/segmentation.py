@@ -24,7 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 N_SAMPLES = 2
-BATCH_CHARS = 500_000
+BATCH_CHARS = 1_500_000
+PART_WORDS = 10_000
+WALK_WORDS = 50_000
 UNITS = re.compile(r" *[^ \n]+|\n| +")
 ODD = np.uint64(0x9E3779B97F4A7C15)
 EVEN_OUT = np.uint64(pow(int(ODD), -1, 1 << 64))
@@ -154,6 +156,19 @@ class Lattice:
             self.share[at] = chance / total[group]
             self.others[at] = np.where(best, few[group], total[group] - chance) / total[group]
 
+    @classmethod
+    def of_many(cls, units: list[str], vocabulary: Vocabulary) -> Lattice:
+        """The lattices of many words, built part by part: small tables stay in the processor's cache."""
+        parts = [cls(units[i:i + PART_WORDS], vocabulary) for i in range(0, len(units), PART_WORDS)]
+        whole = parts[0]
+        if len(parts) > 1:
+            nodes, edges = (np.cumsum([0] + [len(getattr(p, name)) for p in parts]) for name in ("text", "share"))
+            whole.start = np.concatenate([p.start + before for p, before in zip(parts, nodes)])
+            whole.first = np.concatenate([p.first[:-1] + before for p, before in zip(parts, edges)] + [edges[-1:]])
+            for name in ("text", "left", "length", "ids", "share", "others", "upto"):
+                setattr(whole, name, np.concatenate([getattr(p, name) for p in parts]))
+        return whole
+
     def walk(self, nodes: np.ndarray, places: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         """Follow random edges from ``nodes`` to the ends of their words, one word after the other.
 
@@ -289,10 +304,12 @@ def sampled_segmentations(docs: DataFrame, model: bytes, key: str = "doc_id", te
     def encode(texts: list[str], seeds: np.ndarray) -> list[pa.Array]:
         numbers: dict[str, int] = {}
         words = [np.array([numbers.setdefault(u, len(numbers)) for u in UNITS.findall(f" {t}" if t else "")], int) for t in texts]
-        lattice = Lattice(list(numbers), vocabulary) if numbers else None
+        lattice = Lattice.of_many(list(numbers), vocabulary) if numbers else None
         pieces, sizes, scores, counts, digests, equal = [], [], [], [], [], []
         filled = np.flatnonzero([len(w) > 0 for w in words])
-        found = dict(zip(filled, sample_texts(lattice, [words[i] for i in filled], seeds[filled], k)))
+        found = {}
+        for some in np.split(filled, np.flatnonzero(np.diff(np.cumsum([len(words[i]) for i in filled]) // WALK_WORDS)) + 1):
+            found.update(zip(some, sample_texts(lattice, [words[i] for i in some], seeds[some], k)))
         for i in range(len(words)):
             samples = found.get(i, [(None, None, 0.0, 1.0)])
             for node, edge, log_prob, inclusion in samples:

@@ -31,7 +31,7 @@ SHARD_BYTES = 64 << 20
 SLICE_CHARS = 1 << 20
 BLOCK_IDS = 1 << 18
 BLOCK_END = "\x7f" * 4
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 KEYS_PER_BUCKET = 100_000
 BROADCAST_PLACES = 1_000_000
 TABLE_RATIO = 1.5
