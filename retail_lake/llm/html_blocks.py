@@ -9,8 +9,9 @@ from typing import NamedTuple
 # Comments, elements whose content is no text, tags, and declarations.
 TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|iframe|svg|textarea|title|select|head(?=[\s>]))\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+    r"|<(script|style|template|noscript|iframe|svg|textarea|title|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
     r"(?:.*?</\1\s*>|.*\Z)"
+    r"|<head(?=[\s>])[^>]*>(?:.*?</head\s*>)?"  # its end tag may be left out
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?][^>]*>", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
