@@ -14,7 +14,9 @@ import hashlib
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -27,11 +29,15 @@ N_SAMPLES = 2
 BATCH_CHARS = 1_500_000
 PART_WORDS = 10_000
 WALK_WORDS = 50_000
+KNOWN_WORDS = 250_000
+STEPS = 128
+MOST_LUCK = 37.0  # no draw puts a Gumbel variable further above its log-probability
 UNITS = re.compile(r" *[^ \n]+|\n| +")
 ODD = np.uint64(0x9E3779B97F4A7C15)
 EVEN_OUT = np.uint64(pow(int(ODD), -1, 1 << 64))
 SEEN_SHIFT = np.uint64(64 - 18)
 MODEL_FILE = "piece_bpe_32k.model"
+NO_TEXT = hashlib.sha256(b"").hexdigest()
 
 SAMPLES = "array<struct<pieces:array<int>,log_prob:double,inclusion:double>>"
 
@@ -93,6 +99,7 @@ class Lattice:
     """The lattices of a list of distinct words, with a node before each character and one at the end.
 
     Edges are ordered by their node, so that those of a node lie between ``first`` of it and of the next.
+    ``next`` is the node to which an edge leads, -1 at the end of the word.
     ``share`` is an edge's probability at its node, ``others`` that of the node's other edges.
     """
 
@@ -124,10 +131,10 @@ class Lattice:
                 add(np.flatnonzero((left > 0) & (degree == 0)), 1, -1, vocabulary.byte_log_prob)  # spelled in bytes
         self.first = np.concatenate(([0], np.cumsum(degree)))
         node = np.repeat(np.arange(len(text)), degree)
-        self.length, self.ids, log_prob = np.empty(len(node), np.int64), np.empty(len(node), np.int64), np.empty(len(node))
+        self.next, self.ids, log_prob = np.empty(len(node), np.int64), np.empty(len(node), np.int32), np.empty(len(node))
         for start, place, length, ids, weight in edges:
             at = self.first[start] + place
-            self.length[at], self.ids[at], log_prob[at] = length, ids, weight
+            self.next[at], self.ids[at], log_prob[at] = np.where(left[start] > length, start + length, -1), ids, weight
         self.share, self.others = np.empty(len(node)), np.empty(len(node))
         self.weigh(node, log_prob)
         total = np.cumsum(self.share)
@@ -145,7 +152,7 @@ class Lattice:
             mine = node[at]
             new = np.concatenate(([True], mine[1:] != mine[:-1]))
             starts, group = np.flatnonzero(new), np.cumsum(new) - 1
-            ahead = log_prob[at] + rest[mine + self.length[at]]
+            ahead = log_prob[at] + rest[self.next[at]]  # the last node, where nothing is left, stands for all ends
             most = np.maximum.reduceat(ahead, starts)
             chance = np.exp(ahead - most[group])
             total = np.add.reduceat(chance, starts)
@@ -157,27 +164,30 @@ class Lattice:
             self.others[at] = np.where(best, few[group], total[group] - chance) / total[group]
 
     @classmethod
-    def of_many(cls, units: list[str], vocabulary: Vocabulary) -> Lattice:
-        """The lattices of many words, built part by part: small tables stay in the processor's cache."""
-        parts = [cls(units[i:i + PART_WORDS], vocabulary) for i in range(0, len(units), PART_WORDS)]
+    def of_many(cls, units: list[str], vocabulary: Vocabulary, known: Lattice | None = None) -> Lattice:
+        """The lattices of many words, after those of ``known``. They are built part by part: small tables
+        stay in the processor's cache."""
+        parts = [known] if known else []
+        parts += [cls(units[i:i + PART_WORDS], vocabulary) for i in range(0, len(units), PART_WORDS)]
         whole = parts[0]
         if len(parts) > 1:
             nodes, edges = (np.cumsum([0] + [len(getattr(p, name)) for p in parts]) for name in ("text", "share"))
             whole.start = np.concatenate([p.start + before for p, before in zip(parts, nodes)])
+            whole.next = np.concatenate([np.where(p.next < 0, -1, p.next + before) for p, before in zip(parts, nodes)])
             whole.first = np.concatenate([p.first[:-1] + before for p, before in zip(parts, edges)] + [edges[-1:]])
-            for name in ("text", "left", "length", "ids", "share", "others", "upto"):
+            for name in ("text", "left", "ids", "share", "others", "upto"):
                 setattr(whole, name, np.concatenate([getattr(p, name) for p in parts]))
         return whole
 
-    def walk(self, nodes: np.ndarray, places: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-        """Follow random edges from ``nodes`` to the ends of their words, one word after the other.
+    def walk(self, nodes: np.ndarray, places: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Follow random edges from ``nodes`` to the ends of their words.
 
         ``places`` are the words' places in their texts; with the texts' seeds they fix the choices.
-        One row per edge: number of the word, node, edge, its probability and that of the other edges.
+        The edges of one word after the other, and each word's number of edges.
         """
-        steps, words = [], np.arange(len(nodes))
+        steps, words, sizes = [], np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
         while len(nodes):
-            going = np.flatnonzero(self.left[nodes] > 0)
+            going = np.flatnonzero(nodes >= 0)
             nodes, words, places, seeds = nodes[going], words[going], places[going], seeds[going]
             draws = uniform(seeds, places + (len(steps) << 40))
             edges, last = self.first[nodes], self.first[nodes + 1] - 1
@@ -185,64 +195,100 @@ class Lattice:
             while len(higher):
                 edges[higher] += 1
                 higher = higher[(draws[higher] > self.upto[edges[higher]]) & (edges[higher] < last[higher])]
-            steps.append(np.stack([words, nodes, edges, self.share[edges], self.others[edges]], axis=1))
-            nodes = nodes + self.length[edges]
-        path = np.concatenate(steps or [np.zeros((0, 5))])
-        return path[np.argsort(path[:, 0], kind="stable")]
+            steps.append((words, edges))
+            sizes[words] += 1
+            nodes = self.next[edges]
+        start, path = np.cumsum(sizes) - sizes, np.empty(sizes.sum(), np.int64)
+        for step, (words, edges) in enumerate(steps):
+            path[start[words] + step] = edges
+        return path, sizes
 
 
 def uniform(seeds: np.ndarray, counters: np.ndarray) -> np.ndarray:
     """Numbers in (0, 1) that depend on seed and counter alone."""
-    x = seeds + (counters.astype(np.uint64) + np.uint64(1)) * ODD
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return ((x ^ (x >> np.uint64(31))) >> np.uint64(12)).astype(float) / 2.0 ** 52 + 2.0 ** -54
+    x = (counters.astype(np.uint64) + np.uint64(1)) * ODD
+    x += seeds
+    x ^= x >> np.uint64(30)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return (x >> np.uint64(12)) * 2.0 ** -52 + 2.0 ** -54
 
 
 class Search:
     """The open sets of one text's segmentations, by the perturbed log-probability of their best member."""
 
     def __init__(self, seed: np.ndarray, k: int):
-        self.seed, self.k, self.value, self.since, self.used = seed, k, None, 0, []
+        self.seed, self.k, self.since, self.used = seed, k, 0, []
+        self.value = -np.log(-np.log(uniform(seed, np.array([1 << 62]))))[0]
         self.queue: list[tuple] = []
         self.found: list[tuple[np.ndarray, float]] = []
-        self.head = np.zeros((0, 5))
-
-    def settle(self, tail: np.ndarray) -> None:
-        """Keep the segmentation that ends in ``tail``, and queue the sets that leave its path."""
-        path = np.concatenate((self.head, tail))
-        n = len(self.found)
-        if self.value is None:
-            self.value = -np.log(-np.log(uniform(self.seed, np.array([1 << 62]))))[0]
-        before = np.concatenate(([0.0], np.cumsum(np.log(path[:, 3]))))
-        steps = self.since + np.flatnonzero(path[self.since:, 4] > 0)
-        mass = before[steps] + np.log(path[steps, 4])
-        draws = uniform(self.seed, steps + ((n + 1) << 52))
-        keys = mass - np.log(np.exp(mass - self.value) - np.log(draws))  # Gumbel variables below the value
-        for i in np.argsort(-keys)[:self.k + 1]:  # no more than these can be reached
-            step = int(steps[i])
-            used = self.used if step == self.since else []
-            heapq.heappush(self.queue, (-keys[i], n, step, [*used, int(path[step, 2])]))
-        self.found.append((path, before[-1]))
+        self.head, self.rest = np.zeros(0, np.int64), None
 
     def branch(self, lattice: Lattice, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Enter the best open set by another edge; from where the rest of the text is to be walked."""
         key, of, self.since, self.used = heapq.heappop(self.queue)
         self.value = -key
         path = self.found[of][0]
-        word, node = path[self.since, :2].astype(int)
+        before = path[:self.since]
+        word = np.count_nonzero(lattice.next[before] < 0)
+        node = np.searchsorted(lattice.first, path[self.since], side="right") - 1
         first, end = lattice.first[node:node + 2]
         chances = lattice.share[first:end].copy()
         chances[np.array(self.used) - first] = 0
         draw = uniform(self.seed, np.array([len(self.found) << 58]))[0] * chances.sum()
         edge = int(min(np.searchsorted(np.cumsum(chances), draw, side="right"), np.flatnonzero(chances)[-1]))
-        chosen, chances[edge] = chances[edge], 0
-        self.head = np.concatenate((path[:self.since], [[word, node, first + edge, chosen, chances.sum()]]))
-        return np.append(node + lattice.length[first + edge], starts[word + 1:]), np.arange(word, len(starts))
+        chances[edge] = 0
+        self.head, self.rest = np.append(before, first + edge), chances.sum()
+        return np.append(lattice.next[first + edge], starts[word + 1:]), np.arange(word, len(starts))
+
+
+def settle(lattice: Lattice, searches: list[Search], tails: list[np.ndarray]) -> None:
+    """Keep the segmentation of each text that ends in its ``tail``, and queue the sets that leave its path.
+
+    A set that leaves later is part of all that is likely before it. So the steps are looked at in
+    order, until no later set can be among those that a search still reaches.
+    """
+    paths = [np.concatenate((s.head, tail)) for s, tail in zip(searches, tails)]
+    ends = np.cumsum([len(p) for p in paths])
+    edges, starts = np.concatenate(paths), np.append(0, ends[:-1])
+    logs = np.log(lattice.share[edges])
+    log_probs = np.add.reduceat(logs, starts)
+    k, n = searches[0].k, len(searches[0].found)
+    for search, path, log_prob in zip(searches, paths, log_probs.tolist()):
+        search.found.append((path, log_prob))
+    seeds, values = np.concatenate([s.seed for s in searches]), np.array([s.value for s in searches])
+    before = np.array([logs[start:start + s.since].sum() for s, start in zip(searches, starts.tolist())])
+    low, going, size = starts + np.array([s.since for s in searches]), np.arange(len(searches)), STEPS
+    while len(going):
+        at = low[:, None] + np.arange(size)
+        inside = at < ends[going, None]
+        at = np.where(inside, at, 0)
+        upto = before[:, None] + np.cumsum(np.where(inside, logs[at], 0), axis=1)
+        others = lattice.others[edges[at]]
+        if size == STEPS:
+            others[:, 0] = [o if s.rest is None else s.rest for s, o in zip(searches, others[:, 0])]
+        steps = at - starts[going, None]
+        with np.errstate(divide="ignore"):
+            mass = np.concatenate((before[:, None], upto[:, :-1]), axis=1) + np.log(np.where(inside, others, 0))
+        luck = -np.log(uniform(seeds[going, None], steps + ((n + 1) << 52)))
+        keys = mass - np.log(np.exp(mass - values[going, None]) + luck)  # Gumbel variables below the value
+        best = np.argpartition(-keys, k, axis=1)[:, :k + 1]  # no more than these can be reached
+        found = zip(*(np.take_along_axis(x, best, axis=1).tolist() for x in (keys, steps, edges[at])))
+        more = []
+        for i, rows in zip(going.tolist(), found):
+            search = searches[i]
+            for key, step, edge in zip(*rows):
+                if key > -np.inf:
+                    heapq.heappush(search.queue, (-key, n, step, [*(search.used if step == search.since else []), edge]))
+            more.append(-heapq.nsmallest(k + 1, search.queue)[-1][0] if len(search.queue) > k else -np.inf)
+        open_ = (low + size < ends[going]) & (upto[:, -1] + MOST_LUCK > more)
+        low, going, before, size = low[open_] + size, going[open_], upto[open_, -1], 2 * size
 
 
 def sample_texts(lattice: Lattice, texts: list[np.ndarray], seeds: np.ndarray, k: int) -> list[list[tuple]]:
-    """Per text (an array of word numbers), ``(node, edge, log_prob, inclusion)`` of up to ``k`` segmentations.
+    """Per text (an array of word numbers), ``(edges, log_prob, inclusion)`` of up to ``k`` segmentations.
 
     The texts advance together, so that each step of the walk is one operation for all of them.
     """
@@ -254,34 +300,53 @@ def sample_texts(lattice: Lattice, texts: list[np.ndarray], seeds: np.ndarray, k
         if not sizes:
             break
         salts = np.repeat(seeds[[i for i, _, _ in going]] + np.uint64(turn * int(EVEN_OUT) % (1 << 64)), sizes)
-        ordered = np.concatenate([words for _, _, words in going])
-        steps = lattice.walk(np.concatenate([nodes for _, nodes, _ in going]), ordered, salts)
-        ends = np.searchsorted(steps[:, 0], np.cumsum(sizes))
-        steps[:, 0] = ordered[steps[:, 0].astype(int)]
-        for (i, _, _), tail in zip(going, np.split(steps, ends[:-1])):
-            searches[i].settle(tail)
+        path, steps = lattice.walk(np.concatenate([nodes for _, nodes, _ in going]),
+                                   np.concatenate([words for _, _, words in going]), salts)
+        ends = np.cumsum(steps)[np.cumsum(sizes) - 1]
+        settle(lattice, [searches[i] for i, _, _ in going], np.split(path, ends[:-1]))
         going = [(i, *s.branch(lattice, starts[i])) for i, s in enumerate(searches) if s.queue] if turn < k - 1 else []
     out = []
     for search in searches:
         limit = -search.queue[0][0] if search.queue else -np.inf
-        out.append([(path[:, 1].astype(int), path[:, 2].astype(int), log_prob, -np.expm1(-np.exp(min(log_prob - limit, 50.0))))
-                    for path, log_prob in search.found])
+        out.append([(path, log_prob, -np.expm1(-np.exp(min(log_prob - limit, 50.0)))) for path, log_prob in search.found])
     return out
 
 
-def piece_ids(lattice: Lattice, node: np.ndarray, edge: np.ndarray, first_byte: int) -> np.ndarray:
-    ids = lattice.ids[edge]
+def piece_ids(lattice: Lattice, edges: np.ndarray, first_byte: int, sizes: list[int] | None = None) -> np.ndarray:
+    """The ids of edges; characters that are no pieces become bytes. ``sizes``, the numbers of edges of
+    several segmentations in a row, are changed to their numbers of ids."""
+    ids = lattice.ids[edges]
     missing = np.flatnonzero(ids < 0)
     if not len(missing):
         return ids
-    spelled = [np.frombuffer(chr(c).encode("utf-8", "surrogatepass"), np.uint8) for c in lattice.text[node[missing]]]
-    sizes = np.ones(len(ids), int)
-    sizes[missing] = [len(s) for s in spelled]
-    out = np.repeat(ids, sizes)
-    out[np.repeat(ids < 0, sizes)] = np.concatenate(spelled).astype(np.int32) + first_byte
+    node = np.searchsorted(lattice.first, edges[missing], side="right") - 1
+    spelled = [np.frombuffer(chr(c).encode("utf-8", "surrogatepass"), np.uint8) for c in lattice.text[node]]
+    widths = np.ones(len(ids), int)
+    widths[missing] = [len(s) for s in spelled]
+    if sizes is not None:
+        upto = np.concatenate(([0], np.cumsum(widths)))[np.cumsum([0, *sizes])]
+        sizes[:] = np.diff(upto).tolist()
+    out = np.repeat(ids, widths)
+    out[np.repeat(ids < 0, widths)] = np.concatenate(spelled).astype(np.int32) + first_byte
     return out
 
 
+def speller(spelling: list[bytes]) -> Callable[[np.ndarray], tuple[bytes, np.ndarray]]:
+    """A function from piece ids to the bytes that they stand for, and where each piece ends in them."""
+    letters = np.frombuffer(b"".join(spelling), np.uint8)
+    widths = np.array([len(piece) for piece in spelling])
+    starts = np.cumsum(widths) - widths
+
+    def spell(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
+        n = widths[ids]
+        ends = np.cumsum(n)
+        at = np.repeat(starts[ids] - ends + n, n)
+        at += np.arange(len(at))
+        return letters[at].tobytes(), ends
+
+    return spell
+
+
 def model_bytes(folder: str | None = None) -> bytes:
     """The model file in ``folder``, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:
@@ -299,33 +364,45 @@ def sampled_segmentations(docs: DataFrame, model: bytes, key: str = "doc_id", te
     that repeat key and text get equal samples.
     """
     vocabulary = read_vocabulary(model)
+    spell = speller(vocabulary.spelling)
     shape = pa.list_(pa.struct([("pieces", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("inclusion", pa.float64())]))
 
+    numbers, lattice = defaultdict(count().__next__), None  # a task keeps the lattices of words that it has seen
+
     def encode(texts: list[str], seeds: np.ndarray) -> list[pa.Array]:
-        numbers: dict[str, int] = {}
-        words = [np.array([numbers.setdefault(u, len(numbers)) for u in UNITS.findall(f" {t}" if t else "")], int) for t in texts]
-        lattice = Lattice.of_many(list(numbers), vocabulary) if numbers else None
-        pieces, sizes, scores, counts, digests, equal = [], [], [], [], [], []
+        nonlocal numbers, lattice
+        if len(numbers) > KNOWN_WORDS:
+            numbers, lattice = defaultdict(count().__next__), None
+        n_known = len(numbers)
+        words = [np.array(list(map(numbers.__getitem__, UNITS.findall(f" {t}" if t else ""))), int) for t in texts]
+        if len(numbers) > n_known:
+            lattice = Lattice.of_many(list(islice(numbers, n_known, None)), vocabulary, lattice)
         filled = np.flatnonzero([len(w) > 0 for w in words])
-        found = {}
+        counts, scores, digests, equal = np.ones(len(words), int), [[(0.0, 1.0)]] * len(words), [NO_TEXT] * len(words), [True] * len(words)
+        pieces, sizes = [], [[0]] * len(words)
         for some in np.split(filled, np.flatnonzero(np.diff(np.cumsum([len(words[i]) for i in filled]) // WALK_WORDS)) + 1):
-            found.update(zip(some, sample_texts(lattice, [words[i] for i in some], seeds[some], k)))
-        for i in range(len(words)):
-            samples = found.get(i, [(None, None, 0.0, 1.0)])
-            for node, edge, log_prob, inclusion in samples:
-                pieces.append(piece_ids(lattice, node, edge, vocabulary.first_byte) if node is not None else np.zeros(0, np.int32))
-                sizes.append(len(pieces[-1]))
-                scores.append((log_prob, inclusion))
-            counts.append(len(samples))
-            # The text begins with a space that no one wrote.
-            back = [b"".join(map(vocabulary.spelling.__getitem__, ids.tolist()))[1:] for ids in pieces[-len(samples):]]
-            digests.append(hashlib.sha256(back[0]).hexdigest())
-            raw = texts[i].encode()
-            equal.append(all(b == raw for b in back))
+            if not len(some):
+                continue
+            found = sample_texts(lattice, [words[i] for i in some], seeds[some], k)
+            n_ids = [len(edges) for samples in found for edges, _, _ in samples]
+            pieces.append(piece_ids(lattice, np.concatenate([edges for samples in found for edges, _, _ in samples]),
+                                    vocabulary.first_byte, n_ids))
+            back, ends = spell(pieces[-1])
+            ends = iter(ends[np.cumsum(n_ids) - 1].tolist())
+            n_ids, start = iter(n_ids), 0
+            for i, samples in zip(some.tolist(), found):
+                raw, counts[i] = texts[i].encode(), len(samples)
+                sizes[i], scores[i] = list(islice(n_ids, len(samples))), [s[1:] for s in samples]
+                for j, end in enumerate(islice(ends, len(samples))):
+                    decoded = back[start + 1:end]  # the text begins with a space that no one wrote
+                    if j == 0:
+                        digests[i] = hashlib.sha256(decoded).hexdigest()
+                    equal[i] &= decoded == raw
+                    start = end
         offsets = lambda n: pa.array(np.concatenate(([0], np.cumsum(n))), pa.int32())
-        scores = np.array(scores)
+        scores = np.array([s for some in scores for s in some])
         rows = pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(offsets(sizes), pa.array(np.concatenate(pieces), pa.int32())),
+            [pa.ListArray.from_arrays(offsets([n for some in sizes for n in some]), pa.array(np.concatenate([np.zeros(0, np.int32), *pieces]), pa.int32())),
              pa.array(scores[:, 0]), pa.array(scores[:, 1])], fields=list(shape.value_type))
         return [pa.ListArray.from_arrays(offsets(counts), rows), pa.array(digests, pa.string()), pa.array(equal, pa.bool_())]
 

@@ -31,11 +31,11 @@ def test_draws_and_inclusion_scores_match_exact_probabilities(vocabulary):
     seeds = np.random.default_rng(1).integers(0, 1 << 63, N).astype(np.uint64)
     firsts, seconds, estimates = Counter(), Counter(), defaultdict(float)
     for samples in sample_texts(lattice, [np.array([2])] * N, seeds, 2):
-        found = [tuple(PIECES[i] for i in piece_ids(lattice, node, edge, 100)) for node, edge, _, _ in samples]
+        found = [tuple(PIECES[i] for i in piece_ids(lattice, edges, 100)) for edges, _, _ in samples]
         assert len(set(found)) == 2
         firsts[found[0]] += 1
         seconds[found[1]] += 1
-        for segmentation, (_, _, log_prob, inclusion) in zip(found, samples):
+        for segmentation, (_, log_prob, inclusion) in zip(found, samples):
             assert np.exp(log_prob) == pytest.approx(exact[segmentation])
             estimates[segmentation] += 1 / inclusion
     for s, p in exact.items():
@@ -49,6 +49,6 @@ def test_few_segmentations_are_all_given(vocabulary):
     lattice = Lattice(["abc", "x"], vocabulary)
     samples = sample_texts(lattice, [np.array([0]), np.array([1]), np.array([0, 1])], np.array([1, 2, 3], np.uint64), 9)
     assert [len(s) for s in samples] == [4, 1, 4]
-    assert [piece_ids(lattice, node, edge, 100).tolist() for node, edge, _, _ in samples[1]] == [[100 + ord("x")]]
+    assert [piece_ids(lattice, edges, 100).tolist() for edges, _, _ in samples[1]] == [[100 + ord("x")]]
     assert all(inclusion == 1 for s in samples for *_, inclusion in s)
-    assert sum(np.exp(log_prob) for _, _, log_prob, _ in samples[0]) == pytest.approx(1)
+    assert sum(np.exp(log_prob) for _, log_prob, _ in samples[0]) == pytest.approx(1)
