@@ -19,11 +19,13 @@ from retail_lake.streaming.jobs import (
     ALERTS, HOURLY, LATE_REPORT, SALES_KPI, closed_windows, start_dedup, start_hourly_revenue, start_land_feed,
     start_late_sales_report, start_low_stock_alerts, start_sales_kpis, stream_table,
 )
+from retail_lake.streaming.positions import POSITIONS, start_stock_positions
 
 
 STREAM_LOW_STOCK_ALERTS_SQL = resources.files(__package__).joinpath("stream_low_stock_alerts.sql").read_text()
 STREAM_HOURLY_REVENUE_SQL = resources.files(__package__).joinpath("stream_hourly_revenue.sql").read_text()
 STREAM_DEDUP_TRANSACTIONS_SQL = resources.files(__package__).joinpath("stream_dedup_transactions.sql").read_text()
+STREAM_STOCK_POSITION_SQL = resources.files(__package__).joinpath("stream_stock_position.sql").read_text()
 
 
 def _run(query) -> None:
@@ -73,6 +75,15 @@ def stream_low_stock_alerts_query(spark: SparkSession, data_dir: str) -> DataFra
     return spark.read.schema(ALERTS).parquet(f"{out}/alerts").select(*ALERTS.fieldNames())
 
 
+def stream_stock_position_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_scratch_dir(spark, "stream-positions")
+    stock = stream_table(spark, data_dir, "store_stock", INVENTORY)
+    lines = stream_table(spark, data_dir, "store_transactions", SALES)
+    _run(start_stock_positions(stock, lines, f"{out}/positions", f"{out}/days", f"{out}/checkpoint"))
+    positions = spark.read.schema(POSITIONS).parquet(f"{out}/positions").select(*POSITIONS.fieldNames())
+    return positions.where(F.col("snapshot_dt").isNotNull())
+
+
 def stream_land_feed_query(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_scratch_dir(spark, "stream-land")
     pages = stream_table(spark, data_dir, "feed_pages", FEED_PAGES)
