@@ -367,11 +367,11 @@ def sampled_segmentations(docs: DataFrame, model: bytes, key: str = "doc_id", te
     spell = speller(vocabulary.spelling)
     shape = pa.list_(pa.struct([("pieces", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("inclusion", pa.float64())]))
 
-    numbers, lattice = defaultdict(count().__next__), None  # a task keeps the lattices of words that it has seen
+    numbers = lattice = None  # a task keeps the lattices of words that it has seen
 
     def encode(texts: list[str], seeds: np.ndarray) -> list[pa.Array]:
         nonlocal numbers, lattice
-        if len(numbers) > KNOWN_WORDS:
+        if numbers is None or len(numbers) > KNOWN_WORDS:
             numbers, lattice = defaultdict(count().__next__), None
         n_known = len(numbers)
         words = [np.array(list(map(numbers.__getitem__, UNITS.findall(f" {t}" if t else ""))), int) for t in texts]
