@@ -126,6 +126,18 @@ def test_bitmaps_never_rule_out_a_link():
         assert set(near_dedup.part_keys(x, 900)) & set(near_dedup.part_keys(y, 900))
 
 
+def test_unlike_texts_are_no_candidates(spark):
+    rng = np.random.default_rng(6)
+    often = rng.integers(0, 2 ** 63, 10, dtype=np.uint64)
+    sets = [np.unique(np.append(often, rng.integers(0, 2 ** 63, 90, dtype=np.uint64))) for _ in range(300)]
+    frequent = np.sort(often), np.full(10, 300)
+    keys = np.concatenate([near_dedup.part_keys(x, 800, frequent) for x in sets])
+    assert len(keys) == len(np.unique(keys)) == 300 * 21
+    texts = spark.createDataFrame([(i, f"so it begins here and now {i} {i + 1}") for i in range(50)], "id long, text string")
+    known, counts = near_dedup.frequent_shingles(texts, 3)
+    assert set(known) == set(near_dedup.shingle_set("so it begins here and now", 3)) and set(counts) == {50}
+
+
 @pytest.mark.parametrize("group_rows", [10_000, 1])
 def test_repeated_passages_equal_brute_force(docs, rows, nothing, monkeypatch, group_rows):
     monkeypatch.setattr(repeated_text, "GROUP_ROWS", group_rows)
