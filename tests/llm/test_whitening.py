@@ -44,7 +44,8 @@ def test_components_match_numpy(spark):
 
 def test_odd_tables(spark):
     def components(rows):
-        return whitened_components(spark.createDataFrame(rows, "vec_id int, embedding array<float>")).collect()
+        vectors = spark.createDataFrame(rows, "vec_id int, embedding array<float>").coalesce(1)  # keeps their order
+        return whitened_components(vectors).collect()
 
     assert components([]) == []
     assert components([(1, None)]) == []
