@@ -138,6 +138,19 @@ def test_unlike_texts_are_no_candidates(spark):
     assert set(known) == set(near_dedup.shingle_set("so it begins here and now", 3)) and set(counts) == {50}
 
 
+def test_shingles_of_rare_words_come_first():
+    words = [f"often{i}" for i in range(20)]
+    texts = [" ".join([*np.random.default_rng(i).permutation(words * 4), f"rare{i}", f"single{i}"]) for i in range(200)]
+    common = near_dedup.shingles_in_order(near_dedup.word_hashes(" ".join(words)), 1)
+    weights = near_dedup.word_weights((np.sort(common), np.full(20, 200)))
+    keys = []
+    for text in texts:
+        shingles, rarity = near_dedup.weighed_shingles(text, 2, weights)
+        assert (shingles == near_dedup.shingle_set(text, 2)).all()
+        keys.append(near_dedup.part_keys(shingles, 900, None, rarity)[:2])
+    assert len(np.unique(np.concatenate(keys))) == 400
+
+
 @pytest.mark.parametrize("group_rows", [10_000, 1])
 def test_repeated_passages_equal_brute_force(docs, rows, nothing, monkeypatch, group_rows):
     monkeypatch.setattr(repeated_text, "GROUP_ROWS", group_rows)
