@@ -79,3 +79,9 @@ def test_empty_table(spark, tmp_path, model):
     path = str(tmp_path / "tokens")
     write_token_files(docs, path, model)
     assert read_documents(find_documents(docs, index_token_files(spark, path)), path).collect() == []
+
+
+def test_writing_takes_few_texts_at_a_time(spark, tmp_path, model):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000)
+    write_token_files(spark.createDataFrame([(1, "one text")], "doc_id int, text string"), str(tmp_path / "few"), model)
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= 1000
