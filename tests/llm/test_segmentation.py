@@ -5,7 +5,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from retail_lake.llm.segmentation import Lattice, Vocabulary, piece_ids, piece_tables, sample_texts
+from retail_lake.llm import segmentation
+from retail_lake.llm.segmentation import (
+    UNITS, Lattice, Vocabulary, model_bytes, piece_ids, piece_tables, sample_texts, sampled_segmentations, units,
+)
 
 WEIGHTS = {"a": 5, "b": 4, "c": 1, "ab": 6, "bc": 3, "abc": 2, "ca": 2, " ": 1}
 PIECES = list(WEIGHTS)
@@ -52,3 +55,39 @@ def test_few_segmentations_are_all_given(vocabulary):
     assert [piece_ids(lattice, edges, 100).tolist() for edges, _, _ in samples[1]] == [[100 + ord("x")]]
     assert all(inclusion == 1 for s in samples for *_, inclusion in s)
     assert sum(np.exp(log_prob) for _, log_prob, _ in samples[0]) == pytest.approx(1)
+
+
+def test_units_are_words_with_their_spaces():
+    # White space made up for the test.
+    for text in ("", " a", " a b\nc", " a\n\nb \n", "  a", " a  b", " a\n b", "\n", " \n a", " a\0b c", " a\tb\r\n c ", " é 日本\u3000語"):
+        assert units(text) == UNITS.findall(text)
+        assert "".join(units(text)) == text
+
+
+def test_kept_words_have_the_lattices_that_they_had(vocabulary):
+    words = ["ab", "x", "cab", "abcab", "b"]
+    some = np.array([0, 2, 3])
+    whole, part = Lattice(words, vocabulary), Lattice([words[i] for i in some], vocabulary)
+    whole.keep(some)
+    for name in ("start", "text", "left", "first", "next", "ids", "share", "others"):
+        assert getattr(whole, name).tolist() == getattr(part, name).tolist()
+    assert whole.upto == pytest.approx(part.upto)
+
+
+def test_frequent_words_are_not_built_again(spark, monkeypatch):
+    built = spark.sparkContext.accumulator(0)
+    of_many = Lattice.of_many.__func__
+
+    def counted(cls, words, *rest):
+        built.add(len(words))
+        return of_many(cls, words, *rest)
+
+    # Made-up texts: six words that all share, and five of each text's own.
+    docs = spark.createDataFrame([(i, "the cat and the dog ran off " + " ".join(f"w{i}x{j}" for j in range(5))) for i in range(40)],
+                                 "doc_id int, text string").coalesce(1)
+    expected = {r.row.doc_id: r.samples for r in sampled_segmentations(docs, model_bytes()).collect()}
+    monkeypatch.setattr(segmentation, "BATCH_CHARS", 1)
+    monkeypatch.setattr(segmentation, "KNOWN_WORDS", 20)
+    monkeypatch.setattr(Lattice, "of_many", classmethod(counted))
+    assert {r.row.doc_id: r.samples for r in sampled_segmentations(docs, model_bytes()).collect()} == expected
+    assert built.value == 6 + 40 * 5
