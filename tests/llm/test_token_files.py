@@ -37,6 +37,33 @@ def test_words_are_encoded_as_in_their_text(model, monkeypatch):
     assert [np.frombuffer(encode(t), "<u4").tolist() for t in texts] == [direct(model, t) for t in texts]
 
 
+def test_words_of_a_large_vocabulary_are_encoded_once(model, monkeypatch):
+    encoded = []
+
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+        @classmethod
+        def from_str(cls, model):
+            return cls(Tokenizer.from_str(model))
+
+    monkeypatch.setattr("tokenizers.Tokenizer", Counting)
+    encode = word_encoder(model)
+    texts = [" " + " ".join(map(str, range(i, i + 50_000))) for i in range(0, 300_000, 50_000)]  # made-up words
+    first = [encode(t) for t in texts]
+    n = len(encoded)
+    assert [encode(t) for t in texts] == first
+    assert len(encoded) == n
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 1000, 20_000])
 def test_perfect_hash_gives_each_key_its_own_slot(n):
     h1, h2 = np.random.default_rng(n).integers(0, 1 << 63, (2, n)).astype(np.uint64)
