@@ -1,14 +1,17 @@
 """Token files against direct encoding, and their index against the keys it was made from."""
 
 import glob
+import json
 import os
+import random
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from retail_lake.llm.token_files import (
-    BLOCK_END, find_documents, index_token_files, perfect_hash, read_documents, slots, word_encoder, write_token_files,
+    BLOCK_END, find_documents, index_token_files, perfect_hash, read_documents, slots, text_encoder, word_encoder,
+    write_token_files,
 )
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -37,6 +40,21 @@ def test_words_are_encoded_as_in_their_text(model, monkeypatch):
     assert [np.frombuffer(encode(t), "<u4").tolist() for t in texts] == [direct(model, t) for t in texts]
 
 
+def test_texts_together_are_encoded_as_each_alone(model, monkeypatch):
+    monkeypatch.setattr("retail_lake.llm.token_files.SLICE_CHARS", 300)
+    joining = json.loads(model)  # takes line ends into the punctuation before them
+    joining["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+[\r\n]*|\s+(?!\S)|\s+"}, "behavior": "Isolated", "invert": False},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+    draw = random.Random(7)  # made-up texts
+    signs = ["a", "the", "it's", "é", "日", "7", ".", ",", "!", "\n", "\t", "\x1c", "\xa0", "\u2003", "\u3000", *" " * 8]
+    texts = ["".join(draw.choices(signs, k=draw.randrange(60))) for _ in range(400)]
+    for tokenizer in (model, json.dumps(joining)):
+        found = list(text_encoder(tokenizer)(texts))
+        alone = Tokenizer.from_str(tokenizer).encode_batch(texts, add_special_tokens=False)
+        assert [np.frombuffer(raw, "<u4").tolist() for raw in found] == [e.ids for e in alone]
+
+
 def test_words_of_a_large_vocabulary_are_encoded_once(model, monkeypatch):
     encoded = []
 
@@ -112,3 +130,13 @@ def test_writing_takes_few_texts_at_a_time(spark, tmp_path, model):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000)
     write_token_files(spark.createDataFrame([(1, "one text")], "doc_id int, text string"), str(tmp_path / "few"), model)
     assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= 1000
+
+
+def test_documents_are_cut_from_one_block_at_a_time(spark, tmp_path, model, capsys):
+    docs = spark.createDataFrame([(1, "one text")], "doc_id int, text string")
+    path = str(tmp_path / "cut")
+    write_token_files(docs, path, model)
+    read_documents(find_documents(docs, index_token_files(spark, path)), path).explain()
+    plan = capsys.readouterr().out
+    assert "Generate explode" in plan
+    assert "InArrow" not in plan  # it would be handed all blocks of a file at once
